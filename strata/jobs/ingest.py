@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from strata.jobs.common import feeds
 from strata.operators.dedupe import first_per_key
-from strata.plans import marts as M
 from strata.plans.pipeline import flow_checks, run_pipeline, summary_frame
 from strata.plans.raw import RawLayer
 from strata.plans.staging import build_staging
@@ -27,7 +26,7 @@ def _union(frames: list[DataFrame]) -> DataFrame:
     return out
 
 
-def ingest_all(spark: SparkSession, folder: str, raw: RawLayer, run_date: dt.date = RUN_DATE,
+def _ingest_all(spark: SparkSession, folder: str, raw: RawLayer, run_date: dt.date = RUN_DATE,
                run_ts: dt.datetime | None = None) -> dict:
     f = feeds(spark, folder)
     run_ts = run_ts or dt.datetime.now()
@@ -37,14 +36,14 @@ def ingest_all(spark: SparkSession, folder: str, raw: RawLayer, run_date: dt.dat
 def raw_ingest_landing(spark: SparkSession, folder: str, run_date: dt.date = RUN_DATE) -> DataFrame:
     """Load every feed into the raw layer by landing date and report rows and files per partition."""
     raw = RawLayer(spark, f"{new_run_folder(spark, 'raw')}")
-    ingest_all(spark, folder, raw, run_date)
+    _ingest_all(spark, folder, raw, run_date)
     return _union([raw.partition_counts(t) for t in RAW_FEEDS])
 
 
 def raw_full_refresh(spark: SparkSession, folder: str, table: str = "orders") -> DataFrame:
     """Replace one raw table with all its landed rows; the others keep their contents."""
     raw = RawLayer(spark, f"{new_run_folder(spark, 'raw')}")
-    ingest_all(spark, folder, raw)
+    _ingest_all(spark, folder, raw)
     raw.refresh(table, getattr(feeds(spark, folder), RAW_FEEDS[table]), dt.datetime.now())
     return raw.partition_counts(table).select("partition_date", "row_count")
 
@@ -54,7 +53,7 @@ def backfill_date_range(spark: SparkSession, folder: str, start: dt.date = dt.da
     """Reload raw partitions in [start, end], then rebuild staging and marts from the whole raw layer."""
     root = new_run_folder(spark, "backfill")
     raw = RawLayer(spark, f"{root}/raw")
-    ingest_all(spark, folder, raw)
+    _ingest_all(spark, folder, raw)
     f = feeds(spark, folder)
     run_ts = dt.datetime.now()
     for table, feed in RAW_FEEDS.items():
@@ -67,14 +66,14 @@ def backfill_date_range(spark: SparkSession, folder: str, start: dt.date = dt.da
 
 def ingest_metadata_report(spark: SparkSession, folder: str) -> DataFrame:
     raw = RawLayer(spark, f"{new_run_folder(spark, 'raw')}")
-    ingest_all(spark, folder, raw)
+    _ingest_all(spark, folder, raw)
     return _union([raw.metadata(t) for t in RAW_FEEDS])
 
 
 def layer_flow_validation(spark: SparkSession, folder: str) -> DataFrame:
     """Per layer and table: rows and non-empty check; plus the raw-to-staging customer loss."""
     raw = RawLayer(spark, f"{new_run_folder(spark, 'raw')}")
-    ingest_all(spark, folder, raw)
+    _ingest_all(spark, folder, raw)
     staged = build_staging(raw.read("customers"), raw.read("products"), raw.read("orders"),
                            raw.read("order_items")).tables()
     raw_tables = {t: (lambda t=t: raw.read(t)) for t in RAW_FEEDS}
@@ -143,10 +142,3 @@ def order_state_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Current orders: each order's latest landed status and amount, last landing date and versions."""
     merged = _merge_by_year(spark, feeds(spark, folder).order_feed, "order_id", ORDER_PAYLOAD, "orders_current")
     return merged.select("order_id", *ORDER_PAYLOAD, "last_landing_date", "versions")
-
-
-def marts_from_raw(spark: SparkSession, raw: RawLayer) -> dict:
-    staged = build_staging(raw.read("customers"), raw.read("products"), raw.read("orders"),
-                           raw.read("order_items"))
-    t = staged.tables()
-    return M.build_marts(t["customers"], t["products"], t["orders"], t["order_items"])

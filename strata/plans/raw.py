@@ -95,9 +95,20 @@ class RawLayer:
             writer = writer.mode("append")
         writer.parquet(self.log_path)
 
+    def _clustered(self, rows: DataFrame) -> DataFrame:
+        """Rows ranged on (date, source file) into a fixed number of slices before writing.
+
+        Small dates share a slice, so a date gets few files; a very large date
+        is cut across slices by its files, so no single task writes a whole
+        day. The explicit slice count keeps adaptive execution from merging
+        the slices into one writer task.
+        """
+        slices = int(self.spark.conf.get("spark.sql.shuffle.partitions", "200"))
+        return rows.repartitionByRange(slices, "partition_date", "source_file")
+
     def _write_dates(self, table: str, rows: DataFrame) -> None:
         self._frames.pop(table, None)
-        (rows.repartition("partition_date").write.mode("overwrite")
+        (self._clustered(rows).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("partition_date")
          .parquet(self.path(table)))
 
@@ -124,7 +135,7 @@ class RawLayer:
         """
         rows = with_lineage(feed, run_ts)
         self._frames.pop(table, None)
-        (rows.repartition("partition_date").write.mode("overwrite").option("partitionOverwriteMode", "static")
+        (self._clustered(rows).write.mode("overwrite").option("partitionOverwriteMode", "static")
          .partitionBy("partition_date").parquet(self.path(table)))
         entries = (rows.groupBy("partition_date").agg(F.count(F.lit(1)).alias("row_count"))
                    .withColumn("ingested_at", F.lit(run_ts).cast("timestamp")).withColumn("raw_table", F.lit(table)))
