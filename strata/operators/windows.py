@@ -80,9 +80,11 @@ class SlicedOrder:
                  .withColumn("_carry", F.sum("_part").over(self._across().rowsBetween(_UNBOUNDED, -1)))
                  .select(*self.keys, "_slice", "_carry"))
         joined = self._join_back(local, carry)
-        zero = F.lit(0).cast(joined.schema["_local"].dataType)
-        return joined.withColumn(out, F.col("_local") + F.coalesce(F.col("_carry"), zero)) \
-            .drop("_local", "_carry", "_slice")
+        dtype = joined.schema["_local"].dataType
+        zero = F.lit(0).cast(dtype)
+        total = F.when(F.col("_local").isNull() & F.col("_carry").isNull(), F.lit(None)).otherwise(
+            F.coalesce(F.col("_local"), zero) + F.coalesce(F.col("_carry"), zero))
+        return joined.withColumn(out, total.cast(dtype)).drop("_local", "_carry", "_slice")
 
     def running_sums(self, values: dict) -> DataFrame:
         """Several running sums (row frame) in one pass; ``values`` maps output name to column."""
@@ -97,8 +99,12 @@ class SlicedOrder:
         joined = self._join_back(local, carry)
         outs = []
         for n in values:
+            local, carried = F.col(f"_l_{n}"), F.col(f"_c_{n}")
             zero = F.lit(0).cast(joined.schema[f"_l_{n}"].dataType)
-            outs.append((F.col(f"_l_{n}") + F.coalesce(F.col(f"_c_{n}"), zero)).alias(n))
+            # NULL only when every value so far is NULL, as SQL SUM over a window.
+            total = F.when(local.isNull() & carried.isNull(), F.lit(None)).otherwise(
+                F.coalesce(local, zero) + F.coalesce(carried, zero))
+            outs.append(total.cast(joined.schema[f"_l_{n}"].dataType).alias(n))
         keep = [c for c in self.df.columns if c != "_slice"]
         return joined.select(*keep, *outs)
 
