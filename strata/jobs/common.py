@@ -39,7 +39,7 @@ def publish(df: DataFrame, path: str, partition_by: list[str] | None = None,
         else df.sparkSession.read.parquet(path)
 
 
-def reference_sql(name: str) -> str:
+def expected_sql(name: str) -> str:
     """DuckDB SQL that states what job ``name`` returns, over views named like the feeds.
 
     Files that start with ``-- uses: staged`` are prefixed with the staged
@@ -56,5 +56,5 @@ def reference_sql(name: str) -> str:
     return body
 
 
-def reference_sql_names() -> list[str]:
+def expected_sql_names() -> list[str]:
     return sorted(p.stem for p in SQL_DIR.glob("*.sql") if p.stem != "staged_tables")

@@ -16,13 +16,27 @@ from strata.plans import marts
 from strata.session import new_run_folder
 
 
+STEP_SCHEMA = "step_no int, step string, rows_in bigint, rows_out bigint, removed bigint, nulls_filled bigint"
+
+
 def _replace(spark: SparkSession, df: DataFrame, layer: str, table: str) -> DataFrame:
     return publish(df, f"{new_run_folder(spark, layer)}/{table}")
 
 
 def stage_customers(spark: SparkSession, folder: str) -> DataFrame:
-    """Staged customers: one row per id, tidy name, valid unique email, defaults."""
-    return _replace(spark, staged(spark, folder).customers.table, "staging", "customers")
+    """Staged customers: one row per id, tidy name, valid unique email, defaults.
+
+    The rows removed by each step (duplicates, invalid emails, missing fields,
+    repeated emails) are observed during the write and saved beside the table
+    as ``customers_steps``.
+    """
+    from strata.plans.staging import customer_step_report
+    root = new_run_folder(spark, "staging")
+    result = staged(spark, folder, observe=True).customers
+    table = publish(result.table, f"{root}/customers")
+    steps = spark.createDataFrame(customer_step_report(result), STEP_SCHEMA)
+    steps.write.mode("overwrite").parquet(f"{root}/customers_steps")
+    return table
 
 
 def stage_products(spark: SparkSession, folder: str) -> DataFrame:
@@ -31,8 +45,19 @@ def stage_products(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stage_orders(spark: SparkSession, folder: str) -> DataFrame:
-    """Staged orders: earliest landing per id, known customer, valid status and amount."""
-    return _replace(spark, staged(spark, folder).orders.table, "staging", "orders")
+    """Staged orders: earliest landing per id, known customer, valid status and amount.
+
+    Rejections per reason are observed during the write and saved beside the
+    table as ``orders_rejections``.
+    """
+    root = new_run_folder(spark, "staging")
+    result = staged(spark, folder, observe=True).orders
+    table = publish(result.table, f"{root}/orders")
+    m = result.metrics()["dedupe_id"]
+    reasons = [(k, int(m[k])) for k in ("missing_fields", "invalid_status", "negative_amount", "unknown_customer")]
+    spark.createDataFrame(reasons, "reason string, rows bigint").write.mode("overwrite") \
+        .parquet(f"{root}/orders_rejections")
+    return table
 
 
 def stage_order_items(spark: SparkSession, folder: str) -> DataFrame:

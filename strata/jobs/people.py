@@ -37,8 +37,10 @@ def employee_performance(spark: SparkSession, folder: str) -> DataFrame:
     return P.employee_performance(f.employees, f.employee_sales)
 
 
-def manager_hierarchy(spark: SparkSession, folder: str) -> DataFrame:
-    return P.manager_hierarchy(feeds(spark, folder).employees)
+def manager_hierarchy(spark: SparkSession, folder: str, max_depth: int = 100,
+                      max_rows: int = 100_000_000) -> DataFrame:
+    """Reporting lines walked from the top managers, with depth and size limits."""
+    return P.manager_hierarchy(feeds(spark, folder).employees, max_depth, max_rows)
 
 
 def paid_above_manager(spark: SparkSession, folder: str) -> DataFrame:

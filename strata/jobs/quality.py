@@ -80,8 +80,14 @@ def timeliness_check(spark: SparkSession, folder: str) -> DataFrame:
     return C.timeliness(feeds(spark, folder).basket_feed)
 
 
-def type_conversion_report(spark: SparkSession, folder: str) -> DataFrame:
-    return C.conversion_report(feeds(spark, folder).employee_csv_lines)
+def type_conversion_report(spark: SparkSession, folder: str, strict: bool = False) -> DataFrame:
+    """Converted, empty and failed fields per typed column; ``strict`` raises on any failure."""
+    report = C.conversion_report(feeds(spark, folder).employee_csv_lines)
+    if strict:
+        failed = report.agg(F.sum("failed")).first()[0] or 0
+        if failed:
+            raise ValueError(f"{failed} fields failed to convert")
+    return report
 
 
 def csv_quarantine_load(spark: SparkSession, folder: str) -> DataFrame:
@@ -123,11 +129,10 @@ def data_contract_enforcement(spark: SparkSession, folder: str, raise_on_failure
 
 def cleaning_report(spark: SparkSession, folder: str) -> DataFrame:
     """Rows in, out and removed per customer staging step, observed while the table is written."""
+    from strata.jobs.layers import STEP_SCHEMA
     result = staged(spark, folder, observe=True).customers
     publish(result.table, f"{new_run_folder(spark, 'staging')}/customers")
-    rows = customer_step_report(result)
-    return spark.createDataFrame(
-        rows, "step_no int, step string, rows_in bigint, rows_out bigint, removed bigint, nulls_filled bigint")
+    return spark.createDataFrame(customer_step_report(result), STEP_SCHEMA)
 
 
 def _order_counters() -> dict:

@@ -339,3 +339,10 @@ def sql_view_query(spark: SparkSession, folder: str, country: str = "Germany",
         GROUP BY date_format(o.order_date, 'yyyy-MM')
         """,
         args={"country": country, "status": status})
+
+
+def order_amount_bands_vectorised(spark: SparkSession, folder: str) -> DataFrame:
+    """The amount bands computed by an Arrow-batched pandas UDF, for rules kept in Python."""
+    from strata.functions.udfs import amount_band_vectorised
+    c, p, o, i = _s(spark, folder)
+    return o.select("order_id", "total_amount", amount_band_vectorised("total_amount").alias("amount_band"))
