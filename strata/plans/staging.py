@@ -6,6 +6,10 @@ key is chosen before validation, a key whose earliest row is bad is lost even
 when a later landing would have passed; that is the documented behaviour of
 the layer, not an accident.
 
+Each feed is cut to the columns its table keeps before the key dedupe, so
+lineage and unused columns are never shuffled; rows equal in key and
+landing date are identical, so the choice of survivor does not change.
+
 Every step is lazy. Row counts per step are gathered with
 ``DataFrame.observe`` and become available after the one action that writes
 the table, so reporting costs no extra pass.
@@ -67,7 +71,7 @@ CUSTOMER_STEPS = ["dedupe_id", "normalize_name", "drop_bad_email", "drop_missing
 def stage_customers(raw: DataFrame, observe: bool = False) -> StageResult:
     """One row per customer id with tidy names, valid and unique emails, defaults filled."""
     obs: dict[str, Observation] | None = {} if observe else None
-    start = _observed(raw, "input", obs)
+    start = _observed(raw, "input", obs).select(*CUSTOMER_COLUMNS, "landing_date")
     by_id = first_per_key(start, "customer_id", ["landing_date"])
     by_id = _observed(by_id, "dedupe_id", obs)
     named = by_id.withColumn("customer_name", capitalize_words("customer_name"))
@@ -111,7 +115,7 @@ def customer_step_report(result: StageResult) -> list[tuple]:
 def stage_products(raw: DataFrame, observe: bool = False) -> StageResult:
     """One row per product id from its earliest snapshot, tidy name, non-negative money."""
     obs: dict[str, Observation] | None = {} if observe else None
-    start = _observed(raw, "input", obs)
+    start = _observed(raw, "input", obs).select(*PRODUCT_COLUMNS, "landing_date")
     first = first_per_key(start, "product_id", ["landing_date"])
     first = _observed(first, "dedupe_id", obs)
     named = first.withColumn("product_name", capitalize_words("product_name"))
@@ -126,7 +130,7 @@ def stage_products(raw: DataFrame, observe: bool = False) -> StageResult:
 def stage_orders(raw: DataFrame, customers: DataFrame, observe: bool = False) -> StageResult:
     """One row per order id from its earliest landing, known customer, valid status and amount."""
     obs: dict[str, Observation] | None = {} if observe else None
-    start = _observed(raw, "input", obs)
+    start = _observed(raw, "input", obs).select(*ORDER_COLUMNS, "landing_date")
     first = first_per_key(start, "order_id", ["landing_date"]).select(*ORDER_COLUMNS)
     known = customers.select("customer_id").withColumn("_known", F.lit(True))
     flagged = first.join(known, "customer_id", "left")
@@ -150,7 +154,7 @@ def stage_order_items(raw: DataFrame, orders: DataFrame, products: DataFrame,
                       observe: bool = False) -> StageResult:
     """One row per item id from its earliest landing, known order and product, valid values, line total."""
     obs: dict[str, Observation] | None = {} if observe else None
-    start = _observed(raw, "input", obs)
+    start = _observed(raw, "input", obs).select(*ITEM_COLUMNS[:-1], "landing_date")
     first = first_per_key(start, "order_item_id", ["landing_date"])
     first = _observed(first, "dedupe_id", obs)
     valid = first.where(

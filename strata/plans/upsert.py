@@ -40,12 +40,33 @@ def merge_latest(current: DataFrame | None, batch: DataFrame, key: str, payload:
 
 
 class VersionedTable:
-    """A table written as numbered version folders under ``root``."""
+    """A table written as numbered version folders under ``root``.
+
+    A version counts only once its write committed (its ``_SUCCESS`` marker
+    exists), so a merge that died half way is ignored and simply redone.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.version = 0
+        self.version = self._latest_complete()
+
+    def _fs(self):
+        jvm = self.spark.sparkContext._jvm
+        path = jvm.org.apache.hadoop.fs.Path(self.root)
+        return jvm, path, path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+
+    def _latest_complete(self) -> int:
+        jvm, root, fs = self._fs()
+        if not fs.exists(root):
+            return 0
+        best = 0
+        for status in fs.listStatus(root):
+            name = status.getPath().getName()
+            if name.startswith("v") and name[1:].isdigit() and \
+                    fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+                best = max(best, int(name[1:]))
+        return best
 
     def current(self) -> DataFrame | None:
         if self.version == 0:

@@ -74,3 +74,19 @@ def test_merge_is_idempotent_and_split_free(spark):
     split = merge_latest(early, feed.where(F.col("landing_date") >= cut), "customer_id", payload)
     again = merge_latest(split, feed.where(F.col("landing_date") >= cut), "customer_id", payload)
     assert sorted(whole.collect()) == sorted(split.select(*cols).collect()) == sorted(again.select(*cols).collect())
+
+
+def test_versioned_table_resumes_from_last_complete_version(spark):
+    from strata.plans.upsert import VersionedTable
+    folder = f"{data_root()}/sf0.001"
+    feed = read_feed(spark, folder, "order_feed")
+    payload = ["customer_id", "order_date", "order_status", "channel", "total_amount"]
+    root = tempfile.mkdtemp(prefix="versions-")
+    table = VersionedTable(spark, root)
+    table.merge(feed.where(F.year("landing_date") == 2024), "order_id", payload)
+    resumed = VersionedTable(spark, root)
+    assert resumed.version == 1
+    merged = resumed.merge(feed.where(F.year("landing_date") > 2024), "order_id", payload)
+    whole = merge_latest(None, feed, "order_id", payload)
+    cols = ["order_id", *payload, "last_landing_date", "versions"]
+    assert sorted(merged.select(*cols).collect()) == sorted(whole.select(*cols).collect())

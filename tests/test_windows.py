@@ -59,3 +59,14 @@ def test_salted_top_k_keeps_ties(spark):
     got = top_k_per_group(df, ["k"], [F.col("v").desc()], 3, out="r", with_ties=True, salt_buckets=4)
     want = df.withColumn("r", F.rank().over(Window.partitionBy("k").orderBy(F.col("v").desc()))).where("r <= 3")
     assert sorted(got.select("id", "r").collect()) == sorted(want.select("id", "r").collect())
+
+
+def test_salted_join_equals_plain_join(spark):
+    from strata.operators.joins import join_dimension, salted_join
+    fact = frame(spark)
+    dim = spark.createDataFrame([(k, f"name{k}") for k in range(1, 25)], "k bigint, name string")
+    want = sorted(fact.join(dim, "k").collect())
+    assert sorted(salted_join(fact, dim, "k", buckets=5).select(*fact.columns, "name").collect()) == want
+    # A dimension over the row bound takes the salted path instead of a broadcast.
+    got = join_dimension(fact, dim, "k", max_broadcast_rows=3, salt_buckets=4)
+    assert sorted(got.select(*fact.columns, "name").collect()) == want
