@@ -24,7 +24,8 @@ from pyspark.sql import types as T
 BAND_LIMITS = (200, 400)
 
 
-def band_of(amount) -> str | None:
+def band_of(amount):
+    """Low, Medium or High for an amount; None for None."""
     if amount is None:
         return None
     low, medium = BAND_LIMITS
@@ -36,7 +37,8 @@ DISCOUNT_BY_COUNTRY = {"USA": Decimal("0.15"), "UK": Decimal("0.10")}
 DEFAULT_DISCOUNT = Decimal("0.05")
 
 
-def discount_of(status, country) -> Decimal:
+def discount_of(status, country):
+    """Discount rate of an order from its status and country."""
     if status != "completed":
         return Decimal("0.00")
     return DISCOUNT_BY_COUNTRY.get(country, DEFAULT_DISCOUNT)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from strata.functions.dates import parse_date, parse_timestamp
-from strata.functions.money import line_revenue, money, pct
+from strata.functions.money import money, pct
 from strata.functions.text import EMAIL_PATTERN, full_match, is_valid_email
 from strata.operators import quality as Q
 from strata.plans.marts import completed_lines
@@ -38,7 +38,7 @@ def column_profile(df: DataFrame) -> DataFrame:
     return exploded.select(
         "column_name", "null_count",
         pct("null_count", rows).alias("null_pct"),
-        (F.lit(1.0) - F.col("null_count") / rows).alias("completeness"),
+        (F.lit(1.0) - F.try_divide(F.col("null_count").cast("double"), rows)).alias("completeness"),
         "distinct_count", "min_value", "max_value",
         (rows - F.col("_distinct_rows")).alias("duplicate_rows"))
 
@@ -374,7 +374,3 @@ def distribution_check(df: DataFrame, column: str, expected_mean: float, expecte
     std_dev = F.abs(F.col("actual_std") - expected_std) / F.lit(expected_std)
     return one.select("actual_mean", "actual_std", mean_dev.alias("mean_deviation"), std_dev.alias("std_deviation"),
                       F.coalesce((mean_dev <= tolerance) & (std_dev <= tolerance), F.lit(False)).alias("passed"))
-
-
-def order_line_revenue_check(items: DataFrame) -> DataFrame:
-    return items.select("order_id", line_revenue().alias("revenue"))

@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 from strata.functions.money import line_revenue, money, ratio_money
 
-MART_NAMES = ("daily_sales", "monthly_sales", "daily_category_metrics", "daily_product_metrics",
-              "customer_metrics")
+MART_NAMES = ("daily_sales_mart", "monthly_sales_mart", "daily_category_metrics", "daily_product_metrics",
+              "customer_metrics_mart")
 
 
 def completed_orders(orders: DataFrame) -> DataFrame:
@@ -156,9 +156,9 @@ def build_marts(customers: DataFrame, products: DataFrame, orders: DataFrame, it
                 as_of: dt.date = dt.date(2026, 1, 1)) -> dict[str, DataFrame]:
     """All five marts, lazily, in publishing order."""
     return {
-        "daily_sales": daily_sales(orders, items),
-        "monthly_sales": monthly_sales(orders, items),
+        "daily_sales_mart": daily_sales(orders, items),
+        "monthly_sales_mart": monthly_sales(orders, items),
         "daily_category_metrics": daily_category_metrics(orders, items, products),
         "daily_product_metrics": daily_product_metrics(orders, items, products),
-        "customer_metrics": customer_metrics(customers, orders, items, as_of),
+        "customer_metrics_mart": customer_metrics(customers, orders, items, as_of),
     }

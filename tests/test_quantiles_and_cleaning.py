@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import functions as F
 
 from strata.operators.cleaning import flag_and_cap, mode_of, remove_outliers_iqr, remove_outliers_zscore
 from strata.operators.quantiles import exact_quantiles

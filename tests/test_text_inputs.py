@@ -78,3 +78,11 @@ def test_quality_grade_of_dirty_orders(spark):
     df = df.withColumn("total_amount", F.col("total_amount").cast("decimal(10,2)"))
     r = C.quality_grade(C.order_row_flags(df)).first()
     assert (r["total_rows"], r["passing_rows"], float(r["score"]), r["grade"]) == (4, 1, 25.0, "F")
+
+
+def test_profiles_of_an_empty_table(spark):
+    df = spark.createDataFrame([], "a bigint, b string")
+    prof = {r["column_name"]: r for r in C.column_profile(df).collect()}
+    assert prof["a"]["null_count"] == 0 and prof["a"]["completeness"] is None and prof["a"]["min_value"] is None
+    comp = {r["column_name"]: r for r in C.completeness(df).collect()}
+    assert comp["b"]["completeness"] is None and comp["b"]["passed"] is False
