@@ -96,15 +96,15 @@ class RawLayer:
         writer.parquet(self.log_path)
 
     def _clustered(self, rows: DataFrame) -> DataFrame:
-        """Rows ranged on (date, source file) into a fixed number of slices before writing.
+        """Rows hashed on (date, source file) into a fixed number of slices before writing.
 
-        Small dates share a slice, so a date gets few files; a very large date
-        is cut across slices by its files, so no single task writes a whole
-        day. The explicit slice count keeps adaptive execution from merging
-        the slices into one writer task.
+        A date's files spread over slices, so no single task writes a whole
+        large day, while a small date with one file lands in one slice and
+        gets one file. The explicit slice count keeps adaptive execution from
+        merging the slices into one writer task.
         """
         slices = int(self.spark.conf.get("spark.sql.shuffle.partitions", "200"))
-        return rows.repartitionByRange(slices, "partition_date", "source_file")
+        return rows.repartition(slices, "partition_date", "source_file")
 
     def _write_dates(self, table: str, rows: DataFrame) -> None:
         self._frames.pop(table, None)
@@ -115,17 +115,20 @@ class RawLayer:
     def ingest(self, table: str, feed: DataFrame, run_date: dt.date, run_ts: dt.datetime) -> list:
         """Append every landing date up to ``run_date`` that is not loaded yet; returns those dates.
 
-        The set of landing dates is a small driver-side list (one entry per
-        day); the rows themselves never leave the executors.
+        One aggregation gives the rows per landing date; that small list (one
+        entry per day) decides the new dates and becomes their log entries.
+        The rows themselves never leave the executors.
         """
-        available = {r[0] for r in feed.where(F.col("landing_date") <= F.lit(run_date))
-                     .select("landing_date").distinct().collect()}
-        new = sorted(available - self.loaded_dates(table))
+        per_date = dict(feed.where(F.col("landing_date") <= F.lit(run_date))
+                        .groupBy("landing_date").agg(F.count(F.lit(1))).collect())
+        new = sorted(set(per_date) - self.loaded_dates(table))
         if not new:
             return []
         rows = with_lineage(feed.where(F.col("landing_date").isin(new)), run_ts)
         self._write_dates(table, rows)
-        self._record(table, rows, run_ts)
+        entries = [(d, int(per_date[d]), run_ts, table) for d in new]
+        (self.spark.createDataFrame(entries, LOG_SCHEMA).write.mode("append").partitionBy("raw_table")
+         .parquet(self.log_path))
         return new
 
     def refresh(self, table: str, feed: DataFrame, run_ts: dt.datetime) -> None:

@@ -70,3 +70,10 @@ def test_salted_join_equals_plain_join(spark):
     # A dimension over the row bound takes the salted path instead of a broadcast.
     got = join_dimension(fact, dim, "k", max_broadcast_rows=3, salt_buckets=4)
     assert sorted(got.select(*fact.columns, "name").collect()) == want
+
+
+def test_hot_group_is_cut_into_several_slices(spark):
+    df = frame(spark)
+    sliced = SlicedOrder(df, ["k"], ["d", "id"], slices=8)
+    slices_of_hot_key = sliced.df.where("k = 1").select("_slice").distinct().count()
+    assert slices_of_hot_key >= 4
