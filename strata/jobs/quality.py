@@ -208,3 +208,8 @@ def revenue_reconciliation(spark: SparkSession, folder: str, tolerance: float =
     s = staged(spark, folder)
     mart = marts.daily_sales(s.orders.table, s.order_items.table)
     return C.revenue_reconciliation(s.orders.table, s.order_items.table, mart, tolerance)
+
+
+def order_status_transitions(spark: SparkSession, folder: str) -> DataFrame:
+    """Per channel and month: orders first landed as pending and the status they ended in."""
+    return C.status_transitions(feeds(spark, folder).order_feed)

@@ -374,3 +374,32 @@ def distribution_check(df: DataFrame, column: str, expected_mean: float, expecte
     std_dev = F.abs(F.col("actual_std") - expected_std) / F.lit(expected_std)
     return one.select("actual_mean", "actual_std", mean_dev.alias("mean_deviation"), std_dev.alias("std_deviation"),
                       F.coalesce((mean_dev <= tolerance) & (std_dev <= tolerance), F.lit(False)).alias("passed"))
+
+
+def status_transitions(orders: DataFrame) -> DataFrame:
+    """How orders that first landed as pending end up, per channel and order month.
+
+    Each order's first and last landed status come from ``min_by`` / ``max_by``
+    on the landing date, aggregated partially on every task. Statuses are
+    compared after trimming and lower-casing, since re-landed rows vary in
+    case and spacing; a landing without a status does not change the known
+    status.
+    """
+    status = F.lower(F.trim(F.col("order_status")))
+    key = F.struct("landing_date", "source_file")
+    # Landings without a status are skipped: the ordering is NULL there, which min_by and max_by ignore.
+    status_key = F.when(status.isNotNull(), key)
+    per_order = (orders.where(F.col("order_id").isNotNull())
+                 .groupBy("order_id").agg(
+                     F.min_by(status, status_key).alias("first_status"),
+                     F.max_by(status, status_key).alias("last_status"),
+                     F.min_by("channel", key).alias("channel"), F.min_by("order_date", key).alias("order_date")))
+    pending = per_order.where((F.col("first_status") == "pending") & F.col("order_date").isNotNull())
+    last = F.col("last_status")
+    out = pending.groupBy("channel", F.date_format("order_date", "yyyy-MM").alias("order_month")).agg(
+        F.count(F.lit(1)).alias("first_pending"),
+        F.count_if(last == "completed").alias("ended_completed"),
+        F.count_if(last == "cancelled").alias("ended_cancelled"),
+        F.count_if(last == "returned").alias("ended_returned"),
+        F.count_if(last == "pending").alias("still_pending"))
+    return out.withColumn("completion_pct", pct("ended_completed", "first_pending"))
