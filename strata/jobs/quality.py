@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from strata.jobs.common import feeds, publish, staged
+from strata.jobs.layers import STEP_SCHEMA
 from strata.operators.dedupe import keep_unique_keys
 from strata.operators.quantiles import exact_quantiles
 from strata.plans import checks as C
@@ -129,7 +130,6 @@ def data_contract_enforcement(spark: SparkSession, folder: str, raise_on_failure
 
 def cleaning_report(spark: SparkSession, folder: str) -> DataFrame:
     """Rows in, out and removed per customer staging step, observed while the table is written."""
-    from strata.jobs.layers import STEP_SCHEMA
     result = staged(spark, folder, observe=True).customers
     publish(result.table, f"{new_run_folder(spark, 'staging')}/customers")
     return spark.createDataFrame(customer_step_report(result), STEP_SCHEMA)
@@ -153,7 +153,6 @@ def _order_counters() -> dict:
 
 def run_metrics_counters(spark: SparkSession, folder: str) -> DataFrame:
     """Status and defect counters of raw orders, collected by the staging run itself."""
-    from pyspark.sql import Observation
     f = feeds(spark, folder)
     counters = _order_counters()
     obs = Observation()

@@ -6,9 +6,10 @@ DataFrame; nothing is written.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from strata.functions.udfs import amount_band_vectorised
 from strata.functions.text import capitalize_words, email_domain, email_username, mask_email, standardize
 from strata.jobs.common import feeds, staged
 from strata.operators.joins import lookup
@@ -315,7 +316,6 @@ def contact_list_union(spark: SparkSession, folder: str) -> DataFrame:
 
 def orders_page(spark: SparkSession, folder: str, page_size: int = 50, offset: int = 100) -> DataFrame:
     """One page of staged orders, newest first; only the first offset + size rows are ever sorted together."""
-    from pyspark.sql import Window
     c, p, o, i = _s(spark, folder)
     order = [F.col("order_date").desc(), F.col("order_id").asc()]
     page = o.orderBy(*order).offset(offset).limit(page_size)
@@ -343,6 +343,5 @@ def sql_view_query(spark: SparkSession, folder: str, country: str = "Germany",
 
 def order_amount_bands_vectorised(spark: SparkSession, folder: str) -> DataFrame:
     """The amount bands computed by an Arrow-batched pandas UDF, for rules kept in Python."""
-    from strata.functions.udfs import amount_band_vectorised
     c, p, o, i = _s(spark, folder)
     return o.select("order_id", "total_amount", amount_band_vectorised("total_amount").alias("amount_band"))

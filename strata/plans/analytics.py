@@ -18,7 +18,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from strata.functions.money import money, pct, ratio_money, wide
+from strata.functions.money import line_revenue, money, pct, ratio_money, wide
+from strata.functions.text import standardize
 from strata.operators.windows import group_row_number, ntile_of, top_k_per_group
 from strata.plans.marts import completed_lines, completed_lines_with_products, completed_orders
 
@@ -189,7 +190,6 @@ def duplicate_person_pairs(customers: DataFrame) -> DataFrame:
     size grows with the square of a group; the equi-join on (name, country)
     only ever pairs rows of one group.
     """
-    from strata.functions.text import standardize
     people = customers.select("customer_id", standardize("customer_name").alias("name"), "country")
     a, b = people.alias("a"), people.alias("b")
     pairs = a.join(b, (F.col("a.name") == F.col("b.name")) & (F.col("a.country") == F.col("b.country"))
@@ -302,7 +302,6 @@ def category_share_of_total(orders: DataFrame, items: DataFrame, products: DataF
 def sales_base(customers: DataFrame, orders: DataFrame, items: DataFrame, products: DataFrame) -> DataFrame:
     """Completed lines with order date and channel, customer country and product category."""
     done = completed_orders(orders).select("order_id", "customer_id", "order_date", "channel")
-    from strata.functions.money import line_revenue
     return (items.join(done, "order_id")
             .join(customers.select("customer_id", "country"), "customer_id")
             .join(products.select("product_id", "category"), "product_id")
@@ -474,7 +473,6 @@ def order_value_vs_mean(orders: DataFrame) -> DataFrame:
 
 def order_total_check(orders: DataFrame, items: DataFrame, tolerance: float = 0.01) -> DataFrame:
     """Staged orders whose header amount differs from their staged items by more than ``tolerance``."""
-    from strata.functions.money import line_revenue
     totals = items.groupBy("order_id").agg(F.sum(line_revenue()).alias("_items"))
     joined = orders.join(totals, "order_id", "left")
     items_total = money(F.coalesce(F.col("_items"), F.lit(0)))

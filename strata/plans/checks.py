@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -56,7 +56,6 @@ def completeness(df: DataFrame, threshold: float = 0.95) -> DataFrame:
 
 def key_skew_profile(df: DataFrame, key: str) -> DataFrame:
     """Rows and share per key value, hottest first (dense rank over the distinct keys)."""
-    from pyspark.sql import Window
     counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("row_count"))
     total = df.agg(F.count(F.lit(1))).scalar()
     return counts.select(key, "row_count", (F.col("row_count") / total).alias("share"),

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from strata.plans import marts as M
 from strata.plans.raw import RawLayer
-from strata.plans.staging import build_staging
+from strata.plans.staging import build_staging, stage_order_items, stage_orders
 from strata.sources.feeds import RAW_FEEDS, Feeds
 
 LAYERS = ("raw", "staging", "prod")
@@ -74,7 +74,6 @@ def run_pipeline(spark: SparkSession, feed_folder: str, root: str, layers=LAYERS
             return summary
         if not _timed(summary, "staging", "products", lambda: write(staged.products.table, paths["products"])):
             return summary
-        from strata.plans.staging import stage_order_items, stage_orders
         customers = spark.read.parquet(paths["customers"])
         products = spark.read.parquet(paths["products"])
         orders_df = stage_orders(raw.read("orders"), customers).table

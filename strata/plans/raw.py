@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -59,26 +60,29 @@ class RawLayer:
     def log_path(self) -> str:
         return f"{self.root}/_ingest_log"
 
-    def _exists(self, path: str) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(path)
-        fs = hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return fs.exists(hpath)
+    def _try_read(self, path: str, schema: T.StructType) -> DataFrame | None:
+        """The Parquet table at ``path`` with ``schema``, or None when nothing was written there yet."""
+        try:
+            return self.spark.read.schema(schema).parquet(path)
+        except AnalysisException as exc:
+            if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
+                return None
+            raise
 
     def read(self, table: str) -> DataFrame:
         """The raw table, or an empty frame with its schema when nothing was loaded yet."""
         schema = raw_schema(RAW_FEEDS[table])
         if table in self._frames:
             return self._frames[table]
-        if not self._exists(self.path(table)):
+        df = self._try_read(self.path(table), schema)
+        if df is None:
             return self.spark.createDataFrame([], schema)
-        self._frames[table] = self.spark.read.schema(schema).parquet(self.path(table))
-        return self._frames[table]
+        self._frames[table] = df
+        return df
 
     def log(self) -> DataFrame:
-        if not self._exists(self.log_path):
-            return self.spark.createDataFrame([], LOG_SCHEMA)
-        return self.spark.read.schema(LOG_SCHEMA).parquet(self.log_path)
+        df = self._try_read(self.log_path, LOG_SCHEMA)
+        return self.spark.createDataFrame([], LOG_SCHEMA) if df is None else df
 
     def loaded_dates(self, table: str) -> set:
         rows = self.log().where(F.col("raw_table") == table).select("partition_date").distinct().collect()

@@ -15,6 +15,7 @@ reads; the newest complete version is the current table.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,8 +43,9 @@ def merge_latest(current: DataFrame | None, batch: DataFrame, key: str, payload:
 class VersionedTable:
     """A table written as numbered version folders under ``root``.
 
-    A version counts only once its write committed (its ``_SUCCESS`` marker
-    exists), so a merge that died half way is ignored and simply redone.
+    A version counts only once its write committed and its number was
+    appended to the ``_versions`` log, so a merge that died half way is
+    ignored and simply redone into the same folder.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -51,22 +53,18 @@ class VersionedTable:
         self.root = root.rstrip("/")
         self.version = self._latest_complete()
 
-    def _fs(self):
-        jvm = self.spark.sparkContext._jvm
-        path = jvm.org.apache.hadoop.fs.Path(self.root)
-        return jvm, path, path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+    @property
+    def _log(self) -> str:
+        return f"{self.root}/_versions"
 
     def _latest_complete(self) -> int:
-        jvm, root, fs = self._fs()
-        if not fs.exists(root):
-            return 0
-        best = 0
-        for status in fs.listStatus(root):
-            name = status.getPath().getName()
-            if name.startswith("v") and name[1:].isdigit() and \
-                    fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                best = max(best, int(name[1:]))
-        return best
+        try:
+            latest = self.spark.read.schema("version int").parquet(self._log).agg(F.max("version")).first()[0]
+        except AnalysisException as exc:
+            if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
+                return 0
+            raise
+        return latest or 0
 
     def current(self) -> DataFrame | None:
         if self.version == 0:
@@ -75,7 +73,9 @@ class VersionedTable:
 
     def merge(self, batch: DataFrame, key: str, payload: list[str]) -> DataFrame:
         merged = merge_latest(self.current(), batch, key, payload)
-        self.version += 1
-        path = f"{self.root}/v{self.version:05d}"
+        version = self.version + 1
+        path = f"{self.root}/v{version:05d}"
         merged.write.mode("overwrite").parquet(path)
+        self.spark.createDataFrame([(version,)], "version int").write.mode("append").parquet(self._log)
+        self.version = version
         return self.spark.read.parquet(path)
