@@ -199,8 +199,8 @@ def near_duplicates(docs: DataFrame, percent: int = 85, words: int = SHINGLE_WOR
     """Group documents whose shingle sets overlap by ``percent`` of their union or more, directly or through others.
 
     Returns a row for each row of ``docs``: its id, ``n_shingles``,
-    ``component_id`` (the smallest id of its group) and ``kept`` (true for one row
-    of each group). Texts are compared by words with A-Z in lower case. A null or
+    ``component_id`` (the smallest id of its group), ``kept`` (true for one row
+    of each group) and ``mark``, a hash of id and text. Texts are compared by words with A-Z in lower case. A null or
     empty text has no shingles and is a group of its own, as is any text without
     words. Of repeated rows one is kept. Rows without an id take part; a group
     has a null ``component_id`` only if all its ids are null. Other columns are ignored.
@@ -231,12 +231,19 @@ def near_duplicates(docs: DataFrame, percent: int = 85, words: int = SHINGLE_WOR
     sets = sets.select("set_a", "set_b", "first", "node").join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
     firsts = sets.groupBy("root").agg(F.min("first").alias("chosen"))
     named = sets.select("set_a", "set_b", "root").join(firsts, "root").select("set_a", "set_b", "chosen")
-    out = rows.select("id", "n_shingles", "node", "set_a", "set_b").join(named, ["set_a", "set_b"], "left")
+    out = rows.select("id", "mark", "n_shingles", "node", "set_a", "set_b").join(named, ["set_a", "set_b"], "left")
     return out.select(F.col("id").alias(id_column), "n_shingles",
                       F.when(F.col("chosen").isNull(), F.col("id")).otherwise(F.col("chosen.id")).alias("component_id"),
-                      F.coalesce(F.col("chosen.node") == F.col("node"), F.lit(True)).alias("kept"))
+                      F.coalesce(F.col("chosen.node") == F.col("node"), F.lit(True)).alias("kept"), "mark")
+
+
+def one_of_each(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", **how) -> DataFrame:
+    """The documents without near duplicates: one row of each group, with all its columns."""
+    kept = near_duplicates(docs, id_column=id_column, text_column=text_column, **how).where("kept").select(F.col("mark").alias("_mark"))
+    rows = docs.withColumn("_mark", F.xxhash64(F.col(id_column).cast("long"), text_column))
+    return rows.join(kept, "_mark", "left_semi").dropDuplicates(["_mark"]).select(docs.columns)
 
 
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate groups of the whole ``documents`` table: links from 85% overlap of five-word shingles."""
-    return near_duplicates(spark.read.parquet(f"{folder}/documents.parquet"))
+    return near_duplicates(spark.read.parquet(f"{folder}/documents.parquet")).drop("mark")

@@ -168,6 +168,7 @@ def _remove(length: int):
         for batch in batches:
             data, bounds = utf8(batch.column("text"))
             rest, removed, spans, digests = [], [], [], []
+            others = [k for k, name in enumerate(batch.schema.names) if name not in ("text", "runs")]
             for at, end, runs in zip(bounds[:-1].tolist(), bounds[1:].tolist(), batch.column("runs").to_pylist()):
                 steps = np.zeros(end - at + 1, np.int32)
                 for found in runs or ():
@@ -176,13 +177,14 @@ def _remove(length: int):
                     np.subtract.at(steps, pairs[1::2] + length - 1, 1)
                 gone = np.cumsum(steps[:-1]) > 0
                 keep = data[at:end][~gone].tobytes()
-                rest.append(keep)
+                rest.append(keep.decode("utf-8", "ignore"))
                 removed.append(int(gone.sum()))
                 spans.append(len(_runs(gone)) // 2)
                 digests.append(hashlib.sha256(keep).hexdigest())
             yield pa.RecordBatch.from_arrays([
-                batch.column("mark"), batch.column("id"), pa.array(np.diff(bounds)), pa.array(removed, pa.int64()), pa.array(spans, pa.int64()),
-                pa.array(digests, pa.string()), pa.array(rest, pa.binary())], names=["mark", "id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"])
+                *[batch.column(k) for k in others], pa.array(np.diff(bounds)), pa.array(removed, pa.int64()), pa.array(spans, pa.int64()),
+                pa.array(digests, pa.string()), pa.array(rest, pa.string())],
+                names=[*[batch.schema.names[k] for k in others], "n_bytes", "n_removed", "n_spans", "kept_sha256", "text"])
     return run
 
 
@@ -193,12 +195,13 @@ def remove_repeats(docs: DataFrame, length: int = 400, keep_first: bool = True,
     With ``keep_first`` only later copies go: the first one, by id and then by
     position, stays. Otherwise all copies go. Copies in the same text count, overlapping
     ones too, and all are judged on the input. Returns a row for each input row:
-    its id, ``n_bytes``, ``n_removed``, ``n_spans`` (maximal removed runs),
-    ``kept_sha256`` and ``kept``, the remaining bytes (which may cut a
-    character in two). A null text counts as empty. Rows that repeat both id
+    ``row`` (its other columns), ``n_bytes``, ``n_removed``, ``n_spans`` (maximal removed runs),
+    ``kept_sha256`` of the remaining bytes, and ``text``, what they spell; parts of characters that
+    were cut in two are dropped from it. A null text counts as empty. Rows that repeat both id
     and text count as copies of each other, and of two such rows neither is the later one.
     """
-    texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text")).withColumn("mark", F.xxhash64("id", "text"))
+    others = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != text_column])
+    texts = docs.select(others.alias("row"), F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text")).withColumn("mark", F.xxhash64("id", "text"))
     found = cut_lineage(texts.mapInArrow(_stretches(length), "id long, mark long, start int, windows int, anchor long, stretch long"))
 
     kinds = found.groupBy("anchor", "stretch").agg(F.count("*").alias("copies"), F.min(F.struct("id", "mark", "start", "windows")).alias("first"))
@@ -222,9 +225,10 @@ def remove_repeats(docs: DataFrame, length: int = 400, keep_first: bool = True,
             else F.when(F.col("copies") > 1, whole).otherwise(F.coalesce("other", nothing)))
     runs = runs.select("mark", "start", gone.alias("gone")).where(F.size("gone") > 0).distinct()
     runs = runs.groupBy("mark").agg(F.collect_list(F.struct("start", "gone")).alias("runs"))
-    return (texts.join(runs, "mark", "left").select("mark", "id", "text", "runs")
-            .mapInArrow(_remove(length), "mark long, id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary")
-            .withColumnRenamed("id", id_column))
+    out = texts.select("row").schema
+    for name in ("n_bytes", "n_removed", "n_spans"):
+        out = out.add(name, "long")
+    return texts.join(runs, "mark", "left").select("row", "text", "runs").mapInArrow(_remove(length), out.add("kept_sha256", "string").add("text", "string"))
 
 
 def _count_windows(pieces: DataFrame) -> DataFrame:
@@ -239,5 +243,5 @@ def _count_windows(pieces: DataFrame) -> DataFrame:
 
 def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every text of ``documents`` once all strings of 400 bytes with another copy are gone."""
-    docs = spark.read.parquet(f"{folder}/documents.parquet")
-    return remove_repeats(docs, 400, keep_first=False).drop("mark", "kept")
+    docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
+    return remove_repeats(docs, 400, keep_first=False).select("row.doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256")

@@ -12,29 +12,38 @@ from pyspark.sql import DataFrame
 PART = 16_384
 
 
-def vector_total(rows: DataFrame, size: int, vectors: Callable[[pa.RecordBatch], Iterator[np.ndarray]]) -> np.ndarray:
-    """The sum of ``vectors(batch)``, each of ``size`` numbers, over all rows.
+def vector_parts(rows: DataFrame, size: int, vectors: Callable[[pa.RecordBatch], Iterator[np.ndarray]], part: int = PART) -> DataFrame:
+    """The sum of ``vectors(batch)``, each of ``size`` numbers, over all rows, as rows of ``part`` numbers each.
 
-    Each task adds up its own first. What travels is one vector for each task, cut
-    into parts, and what arrives is one vector, however large the table is.
+    Each task adds up its own first, so what travels is one vector for each task.
+    Parts without anything but zeros are left out.
     """
     def own(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(size)
         for batch in batches:
             for vector in vectors(batch):
                 total += vector
-        parts = [(k, total[k * PART: (k + 1) * PART]) for k in range(-(-size // PART))]
-        parts = [(k, p.tobytes()) for k, p in parts if p.any()]
-        yield pa.RecordBatch.from_arrays([pa.array([k for k, _ in parts], pa.int32()), pa.array([p for _, p in parts], pa.binary())], names=["part", "total"])
+        yield _rows({k: total[k * part: (k + 1) * part] for k in range(-(-size // part))})
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[int, np.ndarray] = {}
         for batch in batches:
             for k, p in zip(batch.column("part").to_pylist(), batch.column("total").to_pylist()):
                 totals[k] = totals[k] + np.frombuffer(p) if k in totals else np.frombuffer(p)
-        yield pa.RecordBatch.from_arrays([pa.array(list(totals), pa.int32()), pa.array([p.tobytes() for p in totals.values()], pa.binary())], names=["part", "total"])
+        yield _rows(totals)
+
+    schema = "part int, total binary"
+    return rows.mapInArrow(own, schema).repartition("part").mapInArrow(add, schema)
+
 
-    schema, out = "part int, total binary", np.zeros(size)
-    for k, p in rows.mapInArrow(own, schema).repartition("part").mapInArrow(add, schema).collect():
-        out[k * PART: (k + 1) * PART] += np.frombuffer(p)
+def _rows(parts: dict[int, np.ndarray]) -> pa.RecordBatch:
+    parts = {k: p for k, p in parts.items() if p.any()}
+    return pa.RecordBatch.from_arrays([pa.array(list(parts), pa.int32()), pa.array([p.tobytes() for p in parts.values()], pa.binary())], names=["part", "total"])
+
+
+def vector_total(rows: DataFrame, size: int, vectors: Callable[[pa.RecordBatch], Iterator[np.ndarray]]) -> np.ndarray:
+    """The same sum as one vector on the driver, for models of a fixed size."""
+    out = np.zeros(size)
+    for k, p in vector_parts(rows, size, vectors).collect():
+        out[k * PART: (k + 1) * PART] = np.frombuffer(p)
     return out
