@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from strata.jobs.common import feeds
 from strata.operators.dedupe import first_per_key
-from strata.plans.pipeline import flow_checks, run_pipeline, summary_frame
+from strata.plans.pipeline import assert_flow, flow_checks, run_pipeline, summary_frame
 from strata.plans.raw import RawLayer
 from strata.plans.staging import build_staging
 from strata.plans.upsert import VersionedTable
@@ -58,7 +58,9 @@ def backfill_date_range(spark: SparkSession, folder: str, start: dt.date = dt.da
     run_ts = dt.datetime.now()
     for table, feed in RAW_FEEDS.items():
         raw.reload_range(table, getattr(f, feed), start, end, run_ts)
-    run_pipeline(spark, folder, root, layers=("staging", "prod"), run_ts=run_ts)
+    summary = run_pipeline(spark, folder, root, layers=("staging", "prod"), run_ts=run_ts)
+    if summary.failed:
+        raise RuntimeError(f"rebuild stopped at {summary.failed}: {summary.rows[-1][3]}")
     counts = _union([raw.partition_counts(t) for t in RAW_FEEDS])
     return (counts.where(F.col("partition_date").between(F.lit(start), F.lit(end)))
             .select("raw_table", "partition_date", "row_count"))
@@ -70,19 +72,26 @@ def ingest_metadata_report(spark: SparkSession, folder: str) -> DataFrame:
     return _union([raw.metadata(t) for t in RAW_FEEDS])
 
 
-def layer_flow_validation(spark: SparkSession, folder: str) -> DataFrame:
-    """Per layer and table: rows and non-empty check; plus the raw-to-staging customer loss."""
+def layer_flow_validation(spark: SparkSession, folder: str, exit_on_failure: bool = False) -> DataFrame:
+    """Per layer and table: rows and non-empty check; plus the raw-to-staging customer loss.
+
+    With ``exit_on_failure`` a failed check ends the process with status 1, for schedulers.
+    """
     raw = RawLayer(spark, f"{new_run_folder(spark, 'raw')}")
     _ingest_all(spark, folder, raw)
     staged = build_staging(raw.read("customers"), raw.read("products"), raw.read("orders"),
                            raw.read("order_items")).tables()
     raw_tables = {t: (lambda t=t: raw.read(t)) for t in RAW_FEEDS}
     staged_tables = {t: (lambda d=df: d) for t, df in staged.items()}
-    return flow_checks(spark, raw_tables, staged_tables)
+    report = flow_checks(spark, raw_tables, staged_tables)
+    if exit_on_failure:
+        assert_flow(report)
+    return report
 
 
-def full_etl_run(spark: SparkSession, folder: str, layers=("raw", "staging", "prod")) -> DataFrame:
-    summary = run_pipeline(spark, folder, new_run_folder(spark, "pipeline"), layers)
+def full_etl_run(spark: SparkSession, folder: str, layers=("raw", "staging", "prod"), target: str | None = None) -> DataFrame:
+    """Run the layers under ``target``, a new folder by default; a later run there adds new dates and rebuilds the rest."""
+    summary = run_pipeline(spark, folder, target or new_run_folder(spark, "pipeline"), layers)
     return summary_frame(spark, summary)
 
 

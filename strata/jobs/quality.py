@@ -14,7 +14,7 @@ from strata.operators.quantiles import exact_quantiles
 from strata.plans import checks as C
 from strata.plans import marts
 from strata.plans.staging import customer_step_report, stage_orders
-from strata.session import new_run_folder
+from strata.session import new_run_folder, shared_root
 from strata.sources.feeds import SCHEMAS
 
 
@@ -62,17 +62,23 @@ def rule_validation_report(spark: SparkSession, folder: str, assert_all: bool =
     return C.rule_report(spark, raw, C.customer_rules(raw), assert_all)
 
 
-def quality_report_grade(spark: SparkSession, folder: str, as_of: dt.date = dt.date(2026, 1, 1)) -> DataFrame:
-    return C.quality_grade(C.order_row_flags(feeds(spark, folder).order_feed, as_of))
+def quality_report_grade(spark: SparkSession, folder: str, as_of: dt.date = dt.date(2026, 1, 1), target: str | None = None) -> DataFrame:
+    """Score and grade of the raw order rows; each row's flags are kept as the table ``order_row_flags`` under ``target``."""
+    flags = C.order_row_flags(feeds(spark, folder).order_feed, as_of)
+    return C.quality_grade(publish(flags, f"{target or new_run_folder(spark, 'quality')}/order_row_flags"))
 
 
-def quality_publish(spark: SparkSession, folder: str, as_of: dt.date = dt.date(2026, 1, 1)) -> DataFrame:
-    """Rows written split by pass flag; the one-row report appended to a history with its run time."""
+def quality_publish(spark: SparkSession, folder: str, as_of: dt.date = dt.date(2026, 1, 1), history: str | None = None) -> DataFrame:
+    """Rows written split by pass flag; the one-row report appended to a history with its run time.
+
+    All runs share one history, by default in the folder for written tables.
+    """
     root = new_run_folder(spark, "quality")
+    history = history or f"{shared_root(spark)}/order_quality_history"
     flagged = C.order_row_flags(feeds(spark, folder).order_feed, as_of)
     flagged.write.mode("overwrite").partitionBy("is_quality_pass").parquet(f"{root}/order_rows")
     report = C.quality_grade(flagged).withColumn("run_ts", F.current_timestamp())
-    report.write.mode("append").parquet(f"{root}/report_history")
+    report.write.mode("append").parquet(history)
     written = spark.read.parquet(f"{root}/order_rows")
     return written.groupBy("is_quality_pass").agg(F.count(F.lit(1)).alias("row_count"))
 
@@ -91,15 +97,21 @@ def type_conversion_report(spark: SparkSession, folder: str, strict: bool = Fals
     return report
 
 
-def csv_quarantine_load(spark: SparkSession, folder: str) -> DataFrame:
-    """Good staff CSV rows to staging, malformed lines with file and line number to an error table."""
-    root = new_run_folder(spark, "csv_load")
-    parsed = C.typed_csv(feeds(spark, folder).employee_csv_lines)
+def csv_quarantine_load(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Good staff CSV rows to staging, malformed lines with file and line number to an error table.
+
+    The numbers of both, counted while the good rows are written, go to the table ``load_counts``.
+    """
+    root = target or new_run_folder(spark, "csv_load")
+    counts = Observation()
+    parsed = C.typed_csv(feeds(spark, folder).employee_csv_lines).observe(
+        counts, F.count_if("is_good").alias("good_lines"), F.count_if(~F.col("is_good")).alias("bad_lines"))
     good = parsed.where("is_good").select("id", "name", "email", "department", "salary", "age", "hire_date",
                                           "source_file", "line_no")
     bad = parsed.where(~F.col("is_good")).select("source_file", "line_no", F.col("line").alias("raw_text"))
     staged_rows = publish(good, f"{root}/staging_employees")
     publish(bad, f"{root}/employee_errors")
+    publish(spark.createDataFrame([counts.get]), f"{root}/load_counts")
     return staged_rows
 
 
@@ -188,8 +200,9 @@ def approx_distinct_customers(spark: SparkSession, folder: str, rsd: float = 0.0
 
 
 def order_sample(spark: SparkSession, folder: str, fraction: float = 0.1, seed: int = 42) -> DataFrame:
-    """A reproducible sample of staged orders without replacement (sampling is the feature)."""
-    return staged(spark, folder).orders.table.sample(withReplacement=False, fraction=fraction, seed=seed)
+    """A sample of staged orders by a seeded hash of their id: the same orders however the rows are laid out."""
+    draw = F.pmod(F.xxhash64(F.lit(seed), "order_id"), F.lit(1_000_000))
+    return staged(spark, folder).orders.table.where(draw < int(fraction * 1_000_000))
 
 
 def describe_stats(spark: SparkSession, folder: str) -> DataFrame:
@@ -203,9 +216,11 @@ def distribution_check(spark: SparkSession, folder: str, expected_mean: float =
                                 tolerance)
 
 
-def revenue_reconciliation(spark: SparkSession, folder: str, tolerance: float = 0.01) -> DataFrame:
+def revenue_reconciliation(spark: SparkSession, folder: str, tolerance: float = 0.01, mart: DataFrame | None = None) -> DataFrame:
+    """Daily revenue in staging against the published sales mart, or against one built and written now."""
     s = staged(spark, folder)
-    mart = marts.daily_sales(s.orders.table, s.order_items.table)
+    if mart is None:
+        mart = publish(marts.daily_sales(s.orders.table, s.order_items.table), f"{new_run_folder(spark, 'marts')}/daily_sales")
     return C.revenue_reconciliation(s.orders.table, s.order_items.table, mart, tolerance)
 
 

@@ -6,8 +6,8 @@ Rows in a cycle or under a missing parent are never reached, because no
 chain of parents leads from them to a root. Every round also drops children
 already reached, so even a malformed input (a repeated id, a cycle through a
 root) cannot make the walk revisit a node; the walk ends when a frontier is
-empty or ``max_depth`` is reached, and the number of reached rows is bounded
-by ``max_rows``.
+empty. A caller may set limits; the walk raises when it hits one, and never
+returns part of a tree.
 
 Each level is checkpointed to the shared checkpoint folder as it is found,
 so the plan of the next round does not grow with the depth of the tree.
@@ -22,12 +22,12 @@ from strata.session import cut_lineage
 
 
 def walk_tree(nodes: DataFrame, id_col: str, parent_col: str, label: str | None = None,
-              separator: str = " > ", max_depth: int = 100, max_rows: int = 100_000_000) -> DataFrame:
+              separator: str = " > ", max_depth: int | None = None, max_rows: int | None = None) -> DataFrame:
     """Reachable nodes with ``depth`` (roots at 1), ``root_id`` and ``path``.
 
     ``path`` joins the ``label`` values (``id_col`` as text when no label is
-    given) from the root down. Raises when more than ``max_rows`` rows are
-    reached, instead of running without bound.
+    given) from the root down. Raises when the tree has more than ``max_rows``
+    rows or more than ``max_depth`` levels, if these are given.
     """
     label_expr = F.col(label) if label else F.col(id_col).cast("string")
     base = nodes.select(F.col(id_col).alias("_id"), F.col(parent_col).alias("_parent"),
@@ -40,7 +40,7 @@ def walk_tree(nodes: DataFrame, id_col: str, parent_col: str, label: str | None
     reached = frontier.select("_id")
     total = frontier.count()
     depth = 1
-    while depth < max_depth:
+    while True:
         children = (base.join(frontier.select(F.col("_id").alias("_parent"), "depth", "root_id",
                                               F.col("path").alias("_ppath")), "_parent")
                     .join(reached, "_id", "left_anti")
@@ -51,7 +51,9 @@ def walk_tree(nodes: DataFrame, id_col: str, parent_col: str, label: str | None
         if found == 0:
             break
         total += found
-        if total > max_rows:
+        if max_depth is not None and depth >= max_depth:
+            raise RuntimeError(f"the tree has more than {max_depth} levels")
+        if max_rows is not None and total > max_rows:
             raise RuntimeError(f"tree walk reached more than {max_rows} rows")
         levels.append(children)
         reached = cut_lineage(reached.unionByName(children.select("_id")))

@@ -13,11 +13,12 @@ import datetime as dt
 import time
 from dataclasses import dataclass, field
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.plans import marts as M
-from strata.plans.raw import RawLayer
+from strata.plans.raw import RawLayer, is_missing, table_exists
 from strata.plans.staging import build_staging, stage_order_items, stage_orders
 from strata.sources.feeds import RAW_FEEDS, Feeds
 
@@ -39,7 +40,7 @@ def _timed(summary: RunSummary, layer: str, table: str, action) -> bool:
     try:
         rows = action()
     except Exception as exc:  # the summary records the failure and the run stops
-        summary.add(layer, table, None, f"failed: {type(exc).__name__}", time.perf_counter() - start)
+        summary.add(layer, table, None, f"failed: {type(exc).__name__}: {str(exc).splitlines()[0] if str(exc) else ''}", time.perf_counter() - start)
         summary.failed = f"{layer}.{table}"
         return False
     summary.add(layer, table, rows, "success", time.perf_counter() - start)
@@ -49,7 +50,11 @@ def _timed(summary: RunSummary, layer: str, table: str, action) -> bool:
 def run_pipeline(spark: SparkSession, feed_folder: str, root: str, layers=LAYERS,
                  run_date: dt.date = dt.date(2026, 1, 31), as_of: dt.date = dt.date(2026, 1, 1),
                  run_ts: dt.datetime | None = None) -> RunSummary:
-    """Run the chosen layers in order under ``root`` and report rows and seconds per table."""
+    """Run the chosen layers in order under ``root`` and report rows and seconds per table.
+
+    A run replaces the tables of its layers, but raw rows are only added. A layer
+    whose input was never built under ``root`` raises.
+    """
     run_ts = run_ts or dt.datetime.now()
     feeds = Feeds(spark, feed_folder)
     raw = RawLayer(spark, f"{root}/raw")
@@ -66,6 +71,8 @@ def run_pipeline(spark: SparkSession, feed_folder: str, root: str, layers=LAYERS
             if not ok:
                 return summary
     if "staging" in layers:
+        if missing := [t for t in RAW_FEEDS if not raw.exists(t)]:
+            raise ValueError(f"no raw tables {', '.join(missing)} under {root}; run the raw layer first")
         staged = build_staging(raw.read("customers"), raw.read("products"), raw.read("orders"),
                                raw.read("order_items"))
         # Each staged table is written, then its parents are read back from the written copy.
@@ -84,6 +91,8 @@ def run_pipeline(spark: SparkSession, feed_folder: str, root: str, layers=LAYERS
         if not _timed(summary, "staging", "order_items", lambda: write(items_df, paths["order_items"])):
             return summary
     if "prod" in layers:
+        if missing := [t for t in STAGING_TABLES if not table_exists(spark, f"{root}/staging/{t}")]:
+            raise ValueError(f"no staging tables {', '.join(missing)} under {root}; run the staging layer first")
         tables = {t: spark.read.parquet(f"{root}/staging/{t}") for t in STAGING_TABLES}
         built = M.build_marts(tables["customers"], tables["products"], tables["orders"], tables["order_items"],
                               as_of)
@@ -107,7 +116,9 @@ def flow_checks(spark: SparkSession, raw_tables: dict, staged_tables: dict, max_
     def rows_of(getter):
         try:
             return getter().count()
-        except Exception:
+        except AnalysisException as exc:
+            if not is_missing(exc):
+                raise
             return 0
 
     rows = []
@@ -117,10 +128,7 @@ def flow_checks(spark: SparkSession, raw_tables: dict, staged_tables: dict, max_
             n = rows_of(tables[name]) if name in tables else 0
             counts[(layer, name)] = n
             rows.append((layer, name, "table_rows", float(n), n > 0))
-    try:
-        raw_ids = raw_tables["customers"]().agg(F.count_distinct("customer_id")).first()[0]
-    except Exception:
-        raw_ids = 0
+    raw_ids = raw_tables["customers"]().agg(F.count_distinct("customer_id")).first()[0] if counts["raw", "customers"] else 0
     loss = 1.0 - counts[("staging", "customers")] / raw_ids if raw_ids else 0.0
     rows.append(("flow", "customers", "customer_loss", float(loss), bool(raw_ids) and loss < max_loss))
     return spark.createDataFrame(rows, "layer string, table_name string, check_name string, value double, "

@@ -31,6 +31,9 @@ LOG_SCHEMA = T.StructType([
     T.StructField("raw_table", T.StringType()),
 ])
 
+# Rows that one task writes for one landing date; larger dates are split.
+ROWS_PER_FILE = 2_000_000
+
 
 def raw_schema(feed: str) -> T.StructType:
     """A feed's columns plus ``ingested_at`` and the ``partition_date`` partition column."""
@@ -39,6 +42,21 @@ def raw_schema(feed: str) -> T.StructType:
     return T.StructType(fields)
 
 
+def is_missing(error: AnalysisException) -> bool:
+    """Whether a read failed because nothing was ever written there."""
+    return "PATH_NOT_FOUND" in str(error) or "Path does not exist" in str(error)
+
+
+def table_exists(spark: SparkSession, path: str) -> bool:
+    try:
+        spark.read.schema("x int").parquet(path)
+    except AnalysisException as error:
+        if is_missing(error):
+            return False
+        raise
+    return True
+
+
 def with_lineage(rows: DataFrame, run_ts: dt.datetime) -> DataFrame:
     """Add the run timestamp and the partition date; ``source_file`` is already on every landed row."""
     return rows.withColumns({"ingested_at": F.lit(run_ts).cast("timestamp"),
@@ -46,8 +64,9 @@ def with_lineage(rows: DataFrame, run_ts: dt.datetime) -> DataFrame:
 
 
 class RawLayer:
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, rows_per_file: int = ROWS_PER_FILE):
         self.spark = spark
+        self.rows_per_file = rows_per_file
         self.root = root.rstrip("/")
         # One reader per table until it is written again: the reader keeps its
         # file listing, so repeated reads do not list every date folder again.
@@ -65,10 +84,13 @@ class RawLayer:
         try:
             return self.spark.read.schema(schema).parquet(path)
         except AnalysisException as exc:
-            if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
+            if is_missing(exc):
                 return None
             raise
 
+    def exists(self, table: str) -> bool:
+        return table_exists(self.spark, self.path(table))
+
     def read(self, table: str) -> DataFrame:
         """The raw table, or an empty frame with its schema when nothing was loaded yet."""
         schema = raw_schema(RAW_FEEDS[table])
@@ -88,31 +110,34 @@ class RawLayer:
         rows = self.log().where(F.col("raw_table") == table).select("partition_date").distinct().collect()
         return {r[0] for r in rows}
 
-    def _record(self, table: str, written: DataFrame, run_ts: dt.datetime, overwrite: bool = False) -> None:
+    def _record(self, table: str, written: DataFrame, run_ts: dt.datetime) -> None:
         entries = (written.groupBy("partition_date").agg(F.count(F.lit(1)).alias("row_count"))
                    .withColumn("ingested_at", F.lit(run_ts).cast("timestamp"))
                    .withColumn("raw_table", F.lit(table)))
-        writer = entries.write.partitionBy("raw_table")
-        if overwrite:
-            writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        else:
-            writer = writer.mode("append")
-        writer.parquet(self.log_path)
-
-    def _clustered(self, rows: DataFrame) -> DataFrame:
-        """Rows hashed on (date, source file) into a fixed number of slices before writing.
-
-        A date's files spread over slices, so no single task writes a whole
-        large day, while a small date with one file lands in one slice and
-        gets one file. The explicit slice count keeps adaptive execution from
-        merging the slices into one writer task.
+        entries.write.partitionBy("raw_table").mode("append").parquet(self.log_path)
+
+    def _clustered(self, rows: DataFrame, per_date: dict) -> DataFrame:
+        """Rows hashed on the date into slices before writing, and large dates on a part of the date, too.
+
+        ``per_date`` has the rows of each date. One with more than ``ROWS_PER_FILE`` is cut into
+        as many parts as that takes, each written by a task of its own. The
+        explicit slice count keeps adaptive execution from merging the slices into one writer task.
         """
         slices = int(self.spark.conf.get("spark.sql.shuffle.partitions", "200"))
-        return rows.repartition(slices, "partition_date", "source_file")
-
-    def _write_dates(self, table: str, rows: DataFrame) -> None:
+        large = {d: -(-n // self.rows_per_file) for d, n in per_date.items() if n > self.rows_per_file}
+        if not large:
+            return rows.repartition(slices, "partition_date")
+        parts = F.create_map(*[F.lit(x) for pair in large.items() for x in pair])
+        part = F.pmod(F.xxhash64(*rows.columns), F.coalesce(F.try_element_at(parts, F.col("partition_date")), F.lit(1)))
+        return rows.repartition(max(slices, sum(large.values())), "partition_date", part)
+
+    @staticmethod
+    def _per_date(feed: DataFrame) -> dict:
+        return dict(feed.groupBy("landing_date").agg(F.count(F.lit(1))).collect())
+
+    def _write_dates(self, table: str, rows: DataFrame, per_date: dict) -> None:
         self._frames.pop(table, None)
-        (self._clustered(rows).write.mode("overwrite")
+        (self._clustered(rows, per_date).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("partition_date")
          .parquet(self.path(table)))
 
@@ -123,13 +148,14 @@ class RawLayer:
         entry per day) decides the new dates and becomes their log entries.
         The rows themselves never leave the executors.
         """
-        per_date = dict(feed.where(F.col("landing_date") <= F.lit(run_date))
-                        .groupBy("landing_date").agg(F.count(F.lit(1))).collect())
-        new = sorted(set(per_date) - self.loaded_dates(table))
+        feed = feed.where(F.col("landing_date") <= F.lit(run_date))
+        if loaded := self.loaded_dates(table):
+            feed = feed.where(~F.col("landing_date").isin(loaded))
+        per_date = self._per_date(feed)
+        new = sorted(per_date)
         if not new:
             return []
-        rows = with_lineage(feed.where(F.col("landing_date").isin(new)), run_ts)
-        self._write_dates(table, rows)
+        self._write_dates(table, with_lineage(feed, run_ts), per_date)
         entries = [(d, int(per_date[d]), run_ts, table) for d in new]
         (self.spark.createDataFrame(entries, LOG_SCHEMA).write.mode("append").partitionBy("raw_table")
          .parquet(self.log_path))
@@ -142,21 +168,27 @@ class RawLayer:
         """
         rows = with_lineage(feed, run_ts)
         self._frames.pop(table, None)
-        (self._clustered(rows).write.mode("overwrite").option("partitionOverwriteMode", "static")
+        (self._clustered(rows, self._per_date(feed)).write.mode("overwrite").option("partitionOverwriteMode", "static")
          .partitionBy("partition_date").parquet(self.path(table)))
         entries = (rows.groupBy("partition_date").agg(F.count(F.lit(1)).alias("row_count"))
-                   .withColumn("ingested_at", F.lit(run_ts).cast("timestamp")).withColumn("raw_table", F.lit(table)))
-        (entries.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("raw_table")
-         .parquet(self.log_path))
+                   .withColumn("ingested_at", F.lit(run_ts).cast("timestamp")))
+        # Written to the table's own part of the log, so that an empty feed empties it as well.
+        entries.write.mode("overwrite").parquet(f"{self.log_path}/raw_table={table}")
 
     def reload_range(self, table: str, feed: DataFrame, start: dt.date, end: dt.date, run_ts: dt.datetime) -> None:
         """Replace the partitions with dates in [start, end] by the feed rows of those dates.
 
         Partitions outside the range are left exactly as they were; running it
-        twice gives the same table.
+        twice gives the same table. A date that the feed no longer has is left without rows.
         """
-        rows = with_lineage(feed.where(F.col("landing_date").between(F.lit(start), F.lit(end))), run_ts)
-        self._write_dates(table, rows)
+        feed = feed.where(F.col("landing_date").between(F.lit(start), F.lit(end)))
+        rows, per_date = with_lineage(feed, run_ts), self._per_date(feed)
+        gone = {d for d in self.loaded_dates(table) if start <= d <= end} - set(per_date)
+        if per_date:
+            self._write_dates(table, rows, per_date)
+        self._frames.pop(table, None)
+        for date in sorted(gone):
+            rows.limit(0).drop("partition_date").write.mode("overwrite").parquet(f"{self.path(table)}/partition_date={date}")
         self._record(table, rows, run_ts)
 
     def partition_counts(self, table: str) -> DataFrame:
