@@ -27,7 +27,8 @@ SCALED_TO, NEUTRAL = 200.0, 20.0
 #: Share of the labelled target documents that may fall below the cut.
 LOST = 0.002
 #: Most labelled documents that the target model is fitted to. Where there are more, a seeded draw decides.
-MOST_LABELLED = 2_000_000
+#: Their ids, 8 bytes each, are sent to all tasks, so that no text moves to find them.
+MOST_LABELLED = 1_000_000
 
 
 def _features(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -71,6 +72,7 @@ def resample(docs: DataFrame, target_ids: DataFrame, id_column: str = "doc_id",
     names = target_ids.select(F.col(target_ids.columns[0]).alias(id_column)).distinct()
     if (many := names.count()) > MOST_LABELLED:
         names = names.where(F.pmod(F.xxhash64(F.lit(seed), id_column), F.lit(1 << 30)) < int(MOST_LABELLED / many * (1 << 30)))
+    names = F.broadcast(names)
     target = docs.select(id_column, F.col(text_column).alias("text")).join(names, id_column, "left_semi")
 
     every = vector_total(text, BUCKETS, _counts)
