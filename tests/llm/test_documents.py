@@ -198,10 +198,25 @@ def test_classifier_keeps_what_looks_like_the_target(spark):
     good = [" ".join(draw.choice(["sun", "moon", "star", "sky", "sea"]) for _ in range(100)) for _ in range(80)]
     bad = [" ".join(draw.choice(["buy", "now", "$$$", "win"]) for _ in range(100)) for _ in range(20)]
     docs = spark.createDataFrame([*enumerate(good + bad), (500, None), (None, "")], "doc_id long, text string")
-    kept = quality_classifier.resample(docs, docs.where("doc_id < 40").select("doc_id")).where("kept").select("doc_id").collect()
+    kept = quality_classifier.resample(docs, docs.where("doc_id < 40").selectExpr("doc_id", "true")).where("kept").select("doc_id").collect()
     kept = {r.doc_id for r in kept}
     assert len(kept & set(range(80))) >= 78 and not kept & set(range(80, 100))
-    assert quality_classifier.resample(docs, docs.limit(0).select("doc_id")).where("kept").count() == docs.count()
+    assert quality_classifier.resample(docs, docs.limit(0).selectExpr("doc_id", "true")).where("kept").count() == docs.count()
+
+
+def test_classifier_finds_a_few_marked_words_in_long_texts(spark):
+    """Labels cover half of the documents; the verdicts on the other half follow from them."""
+    draw = random.Random(4)
+    words = [f"word{k}" for k in range(300)]
+    texts = [[draw.choice(words) for _ in range(400)] for _ in range(400)]
+    for text in texts[::5]:
+        for place in draw.sample(range(400), 12):
+            text[place] = draw.choice(["nasty", "vile"])
+    docs = spark.createDataFrame([(k, " ".join(t)) for k, t in enumerate(texts)], "doc_id long, text string")
+    labels = spark.createDataFrame([(k, k % 5 != 0) for k in range(200)] + [(1, None), (300, None)], "doc_id long, wanted boolean")
+    judged = {r.doc_id: r.kept for r in quality_classifier.resample(docs, labels).collect()}
+    assert not any(judged[k] for k in range(0, 400, 5))
+    assert sum(judged[k] for k in range(400) if k % 5) >= 314
 
 
 def test_empty_tables(docs):
@@ -209,5 +224,5 @@ def test_empty_tables(docs):
     for out in (near_duplicates.near_duplicates(none), repeated_passages.remove_repeats(none), packing.pack(none, path),
                 mixture.mix_sources(none, F.array("source"), mixture.word_count("text"), mixture.by_turns((1,), 100, 1)),
                 language_model.score_texts(none, F.lit(False)), edit_fingerprints.compare_with_edits(none),
-                text_outliers.text_outliers(none, F.col("lang")), quality_classifier.resample(none, none.select("doc_id"))):
+                text_outliers.text_outliers(none, F.col("lang")), quality_classifier.resample(none, none.selectExpr("doc_id", "true"))):
         assert out.count() == 0
