@@ -17,7 +17,7 @@ from strata.session import new_run_folder
 
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents unlike those that people labelled as good."""
-    return quality_classifier.resample(docs, quality_classifier.clean_ids(spark, folder)).where("kept").select(docs.columns)
+    return quality_classifier.resample(docs, quality_classifier.clean_labels(spark, folder)).where("kept").select(docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
