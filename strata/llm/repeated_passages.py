@@ -3,7 +3,8 @@
 A window of ``length`` bytes belongs to its anchor, the short gram in it with the
 smallest hash. Equal windows have equal anchors, so a stretch of windows that
 share an anchor only needs comparing with the stretches of equal anchors elsewhere. Equal
-stretches collapse into one before any text moves.
+stretches collapse into one before any text moves; those that follow each other, as where
+a text says one thing over and over, already do so in the first pass.
 
 Tasks lay the remaining stretches side by side in corpus order and sort their suffixes.
 In that order, the nearest smaller position before and after a suffix hold its longest
@@ -56,11 +57,17 @@ def _stretches(length: int):
                 turns[1:] = (anchor[1:] != anchor[:-1]) | (text[1:] != text[:-1]) | ~inside[:-1]
                 starts = np.flatnonzero(turns & inside)
                 ends = np.flatnonzero(np.append(turns[1:] | ~inside[1:], True) & inside) + 1
+                stretch = spans(starts, ends + length - 1)
+                again = (starts[1:] == ends[:-1]) & (stretch[1:] == stretch[:-1])
+                first = np.flatnonzero(np.append(True, ~again)[: len(starts)])
+                times = np.diff(np.append(first, len(starts)))
+                starts, ends, stretch = starts[first], ends[first], stretch[first]
+                rows = pa.array(text[starts] + block.first)
                 yield pa.RecordBatch.from_arrays([
-                    batch.column("id").take(pa.array(text[starts] + block.first)), batch.column("mark").take(pa.array(text[starts] + block.first)),
+                    batch.column("id").take(rows), batch.column("mark").take(rows),
                     pa.array((starts - block.offsets[text[starts]]).astype(np.int32)), pa.array((ends - starts).astype(np.int32)),
-                    pa.array(grams[anchor[starts]].view(np.int64)), pa.array(spans(starts, ends + length - 1).view(np.int64))],
-                    names=["id", "mark", "start", "windows", "anchor", "stretch"])
+                    pa.array(times.astype(np.int32)), pa.array(grams[anchor[starts]].view(np.int64)), pa.array(stretch.view(np.int64))],
+                    names=["id", "mark", "start", "windows", "times", "anchor", "stretch"])
     return run
 
 
@@ -202,9 +209,9 @@ def remove_repeats(docs: DataFrame, length: int = 400, keep_first: bool = True,
     """
     others = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != text_column])
     texts = docs.select(others.alias("row"), F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text")).withColumn("mark", F.xxhash64("id", "text"))
-    found = cut_lineage(texts.mapInArrow(_stretches(length), "id long, mark long, start int, windows int, anchor long, stretch long"))
+    found = cut_lineage(texts.mapInArrow(_stretches(length), "id long, mark long, start int, windows int, times int, anchor long, stretch long"))
 
-    kinds = found.groupBy("anchor", "stretch").agg(F.count("*").alias("copies"), F.min(F.struct("id", "mark", "start", "windows")).alias("first"))
+    kinds = found.groupBy("anchor", "stretch").agg(F.sum("times").alias("copies"), F.min(F.struct("id", "mark", "start", "windows")).alias("first"))
     kinds = cut_lineage(kinds.join(kinds.groupBy("anchor").agg(F.count("*").alias("kinds"), F.sum("copies").alias("all")).where("all > 1"), "anchor")
                         .select("anchor", "stretch", "copies", "first", "kinds"))
 
@@ -217,11 +224,13 @@ def remove_repeats(docs: DataFrame, length: int = 400, keep_first: bool = True,
                .mapInArrow(_compare(length), "anchor long, stretch long, earlier array<int>, other array<int>"))
     results = sorted_.union(_count_windows(pieces.where("hashes is not null")))
 
-    whole = F.array(F.lit(0), F.col("windows"))
+    end = F.col("windows") * F.col("times")
+    whole = F.array(F.lit(0), end)
     runs = found.join(kinds.join(results, ["anchor", "stretch"], "left"), ["anchor", "stretch"])
     is_first = (F.col("first.mark") == F.col("mark")) & (F.col("first.start") == F.col("start"))
     nothing = F.array().cast("array<int>")
-    gone = (F.when(is_first, F.coalesce("earlier", nothing)).otherwise(whole) if keep_first
+    next_ones = F.when(F.col("times") > 1, F.array("windows", end)).otherwise(nothing)
+    gone = (F.when(is_first, F.concat(F.coalesce("earlier", nothing), next_ones)).otherwise(whole) if keep_first
             else F.when(F.col("copies") > 1, whole).otherwise(F.coalesce("other", nothing)))
     runs = runs.select("mark", "start", gone.alias("gone")).where(F.size("gone") > 0).distinct()
     runs = runs.groupBy("mark").agg(F.collect_list(F.struct("start", "gone")).alias("runs"))

@@ -30,7 +30,7 @@ def texts():
     cut = base.split()
     cut[50:90] = make(40).split()
     out = [None, "", "  \n\t ", "one", "One two", "one  two", base, base.upper(), *near, " ".join(cut),
-           make(30) + " " + passage + " " + make(25), make(60) + "\n" + passage, "ab" * 700, make(6000), "İ <|endoftext|> é don't 's", base]
+           make(30) + " " + passage + " " + make(25), make(60) + "\n" + passage, "ab" * 700, make(9) + " and so on" * 90 + make(9), "and so on " * 40, make(6000), "İ <|endoftext|> é don't 's", base]
     return [*out, *[make(draw.randint(5, 150)) for _ in range(40)]]
 
 
