@@ -28,6 +28,8 @@ SENTENCE_CUT, WORD_CUT = 6, 24
 LONG_SENTENCE = 96
 #: Word forms a worker remembers; it then starts afresh.
 REMEMBERED = 1_000_000
+#: Word forms tokenized in one call.
+FORMS_AT_ONCE = 10_000
 
 _MARKS = np.zeros(256, bool)
 _MARKS[list(b".,;:!?#$%&*")] = True
@@ -47,21 +49,28 @@ class WordTokenizer:
         self._forget()
 
     def _forget(self) -> None:
-        self._places: dict[int, int] = {}
-        self._ids, self._starts, self._filled = np.zeros(1 << 16, np.int32), np.zeros((1 << 16) + 1, np.int64), 0
-
-    def _learn(self, keys: list[int], forms: list[str]) -> None:
-        encoded = [e.ids for e in self._tokenizer.encode_batch(forms, add_special_tokens=False)]
-        n, used = len(self._places), self._filled
-        ends = used + np.cumsum([len(e) for e in encoded])
-        while len(self._starts) < n + len(keys) + 1:
-            self._starts = np.concatenate([self._starts, np.zeros_like(self._starts)])
-        while len(self._ids) < ends[-1]:
-            self._ids = np.concatenate([self._ids, np.zeros_like(self._ids)])
-        self._ids[used: ends[-1]] = [i for e in encoded for i in e]
-        self._starts[n + 1: n + 1 + len(keys)] = ends
-        self._filled = int(ends[-1])
-        self._places.update(zip(keys, range(n, n + len(keys))))
+        #: Hashes of the known forms in order, and for each where its ids begin in ``_ids`` and how many there are.
+        self._keys, self._begins, self._sizes = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int32)
+        self._ids, self._filled = np.zeros(1 << 16, np.int32), 0
+
+    def _learn(self, keys: np.ndarray, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> None:
+        sizes = np.zeros(len(keys), np.int32)
+        filled = self._filled
+        for low in range(0, len(keys), FORMS_AT_ONCE):
+            part = slice(low, low + FORMS_AT_ONCE)
+            forms = [data[s:e].tobytes().decode("utf-8", "replace") for s, e in zip(starts[part].tolist(), ends[part].tolist())]
+            encoded = [e.ids for e in self._tokenizer.encode_batch(forms, add_special_tokens=False)]
+            sizes[part] = [len(e) for e in encoded]
+            last = filled + int(sizes[part].sum())
+            while len(self._ids) < last:
+                self._ids = np.concatenate([self._ids, np.zeros_like(self._ids)])
+            self._ids[filled:last] = [i for e in encoded for i in e]
+            filled = last
+        at = np.searchsorted(self._keys, keys)
+        self._begins = np.insert(self._begins, at, self._filled + np.cumsum(sizes) - sizes)
+        self._sizes = np.insert(self._sizes, at, sizes)
+        self._keys = np.insert(self._keys, at, keys)
+        self._filled = filled
 
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """Ids of a block of texts, where each text starts in them, and after which ids a word form and a sentence ends.
@@ -79,15 +88,15 @@ class WordTokenizer:
             none = np.zeros(0, np.int64)
             return np.zeros(0, np.int32), np.zeros(len(offsets), np.int64), none, none
         distinct, first, form = np.unique(SpanHash(data)(starts, ends), return_index=True, return_inverse=True)
-        if len(self._places) > REMEMBERED:
+        if len(self._keys) > REMEMBERED:
             self._forget()
-        keys = distinct.tolist()
-        places = list(map(self._places.get, keys))
-        if new := [i for i, p in enumerate(places) if p is None]:
-            self._learn([keys[i] for i in new], [data[s:e].tobytes().decode("utf-8", "replace") for s, e in zip(starts[first[new]].tolist(), ends[first[new]].tolist())])
-            places = list(map(self._places.get, keys))
-        places = np.array(places)
-        begin, size = self._starts[places][form], (self._starts[places + 1] - self._starts[places])[form]
+        places = np.searchsorted(self._keys, distinct)
+        known = np.append(self._keys, np.uint64(0))[places] == distinct
+        known &= places < len(self._keys)
+        if len(new := np.flatnonzero(~known)):
+            self._learn(distinct[new], data, starts[first[new]], ends[first[new]])
+            places = np.searchsorted(self._keys, distinct)
+        begin, size = self._begins[places][form], self._sizes[places][form]
         done = np.cumsum(size)
         ids = self._ids[np.arange(done[-1]) + np.repeat(begin - done + size, size)]
         return ids, np.append(0, done)[np.searchsorted(starts, offsets)], done, done[_STOPS[data[ends - 1]]]
