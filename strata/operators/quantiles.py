@@ -24,16 +24,19 @@ from strata.operators.windows import SlicedOrder
 def exact_quantiles(df: DataFrame, value: str, probs: dict[str, float], keys=None) -> DataFrame:
     """One row per group with one column per entry of ``probs`` (name -> probability).
 
-    NULL values are ignored; a group with no values gets NULL quantiles.
+    NULL values are ignored, and a group with no other values has no row. NULL keys form one group.
     The result keeps the value's decimal type widened for the interpolation.
     """
     keys = [keys] if isinstance(keys, str) else list(keys or [])
     present = df.where(F.col(value).isNotNull())
     hist = present.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_n"))
-    cum = SlicedOrder(hist, keys, [F.col(value).asc()]).running_sums({"_cum": "_n"})
-    sizes = hist.groupBy(*keys).agg(F.sum("_n").alias("_size"))
+    order = SlicedOrder(hist, keys, [F.col(value).asc()])
+    cum = order.running_sums({"_cum": "_n"})
+    # Sizes come from the checkpointed histogram, so the input is not built again.
+    sizes = order.df.groupBy(*[F.col(k).alias(f"_of_{k}") for k in keys]).agg(F.sum("_n").alias("_size"))
     if keys:
-        ranked = cum.join(sizes, keys)
+        same = [F.col(k).eqNullSafe(F.col(f"_of_{k}")) for k in keys]
+        ranked = cum.join(sizes, same).drop(*[f"_of_{k}" for k in keys])
     else:
         ranked = cum.withColumn("_size", sizes.select("_size").scalar())
     aggs, outs = [], []

@@ -135,8 +135,9 @@ def lower_tail_means(orders: DataFrame, items: DataFrame, products: DataFrame,
     lines = completed_lines_with_products(orders, items, products)
     hist = lines.groupBy("category", "revenue").agg(F.count(F.lit(1)).alias("_n"),
                                                    F.sum("revenue").alias("_s"))
-    cum = SlicedOrder(hist, ["category"], [F.col("revenue").asc()]).running_sums({"_cum": "_n"})
-    sizes = hist.groupBy("category").agg(F.sum("_n").alias("_size"))
+    order = SlicedOrder(hist, ["category"], [F.col("revenue").asc()])
+    cum = order.running_sums({"_cum": "_n"})
+    sizes = order.df.groupBy("category").agg(F.sum("_n").alias("_size"))
     ranked = cum.join(sizes, "category").withColumn("_rank", F.col("_cum") - F.col("_n") + 1)
     pr = F.when(F.col("_size") > 1, (F.col("_rank") - 1) / (F.col("_size") - 1)).otherwise(F.lit(0.0))
     ranked = ranked.withColumn("_pr", pr)

@@ -51,3 +51,8 @@ def test_cap_leaves_null_and_rounds_fences(spark):
 def test_mode_breaks_ties_to_smallest(spark):
     df = spark.createDataFrame([("b",), ("a",), ("b",), ("a",), (None,), (None,), (None,)], "c string")
     assert df.select(mode_of(df, "c").alias("m")).first()["m"] == "a"
+
+
+def test_quantiles_keep_the_null_group(spark):
+    df = spark.sql("SELECT * FROM VALUES (NULL, 1.0), (NULL, 3.0), ('a', 5.0), ('a', NULL) AS t(k, v)")
+    assert {r.k: float(r.m) for r in exact_quantiles(df, "v", {"m": 0.5}, "k").collect()} == {None: 2.0, "a": 5.0}
