@@ -30,7 +30,7 @@ def texts():
     cut = base.split()
     cut[50:90] = make(40).split()
     out = [None, "", "  \n\t ", "one", "One two", "one  two", base, base.upper(), *near, " ".join(cut),
-           make(30) + " " + passage + " " + make(25), make(60) + "\n" + passage, "ab" * 700, make(9) + " and so on" * 90 + make(9), "and so on " * 40, make(6000), "İ <|endoftext|> é don't 's", base]
+           make(30) + " " + passage + " " + make(25), make(60) + "\n" + passage, "ab" * 700, make(6000), "İ <|endoftext|> é don't 's", base]
     return [*out, *[make(draw.randint(5, 150)) for _ in range(40)]]
 
 
@@ -73,6 +73,8 @@ def test_blocks_of_a_large_group_meet_in_pairs(docs, monkeypatch):
 def test_repeats_match_brute_force(docs, odd, monkeypatch, hot):
     monkeypatch.setattr(repeated_passages, "HOT_STRETCHES", hot)
     size = 100
+    over_and_over = ["It began" + " and so on" * 90 + " until the end.", "and so on " * 40]
+    docs = docs.union(docs.sparkSession.createDataFrame([(k, t, *[None] * 6) for k, t in enumerate(over_and_over)], SCHEMA))
     data = {r.doc_id: (r.text or "").encode() for r in docs.collect()}
     seen = Counter(b[k: k + size] for b in data.values() for k in range(len(b) - size + 1))
     for keep_first in (False, True):
