@@ -26,10 +26,9 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Cut out passages of 400 bytes or more that an earlier document, or the same one, already has."""
-    left = repeated_passages.remove_repeats(docs, 400)
-    new = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
-    return left.select(*[(new[c] if c in new else F.col(f"row.`{c}`")).alias(c) for c in docs.columns])
+    """Cut out passages of over 50 words, or of 400 bytes or more, that an earlier document, or the same one, already has."""
+    left = repeated_passages.without_passages(docs, words=51, length=400)
+    return left.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Passages of many bytes that occur more than once in a corpus, found with suffix arrays.
+"""Passages of many bytes or words that occur more than once in a corpus, found with suffix arrays.
 
 A window of ``length`` bytes belongs to its anchor, the short gram in it with the
 smallest hash. Equal windows have equal anchors, so a stretch of windows that
@@ -9,6 +9,8 @@ a text says one thing over and over, already do so in the first pass.
 Tasks lay the remaining stretches side by side in corpus order and sort their suffixes.
 In that order, the nearest smaller position before and after a suffix hold its longest
 previous factor; if that factor spans the window, the window is a later copy.
+
+Where passages are measured in words, each word becomes a code of a few bytes, and the same search runs over those.
 """
 
 from __future__ import annotations
@@ -22,11 +24,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm.groups import whole_groups
-from strata.llm.textblocks import SpanHash, text_blocks, utf8
+from strata.llm.textblocks import SpanHash, text_blocks, utf8, word_bounds
 from strata.session import cut_lineage
 
 #: Bytes of an anchor. A longer one leaves fewer anchors to choose from, a shorter one is less distinctive.
 ANCHOR = 50
+#: Bytes of a word's code, and codes in an anchor.
+CODE, ANCHOR_WORDS = 4, 7
 #: Bytes of stretches whose suffixes are sorted at once.
 SORTED_BYTES = 2 << 20
 #: With more different stretches than this, an anchor's windows are counted one by one instead of sorted in one task.
@@ -41,16 +45,30 @@ def _sliding_min(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(values[: len(values) - (width - done)], values[width - done:]) if done < width else values
 
 
-def _stretches(length: int):
+def word_codes(column: pa.Array) -> pa.Array:
+    """Each text as the codes of its words, side by side."""
+    codes, sizes = [], [np.zeros(1, np.int64)]
+    for block in text_blocks(column):
+        starts, ends, first = word_bounds(block.data, block.offsets)
+        if len(starts):
+            codes.append((SpanHash(block.data)(starts, ends) >> np.uint64(32)).astype(np.uint32))
+        sizes.append(np.diff(first) * CODE)
+    data = np.concatenate(codes) if codes else np.zeros(0, np.uint32)
+    return pa.Array.from_buffers(pa.large_binary(), len(column), [None, pa.py_buffer(np.cumsum(np.concatenate(sizes))), pa.py_buffer(data)])
+
+
+def _stretches(length: int, by_words: bool):
+    size = CODE * ANCHOR_WORDS if by_words else ANCHOR
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block in text_blocks(batch.column("text")):
+            for block in text_blocks(word_codes(batch.column("text")) if by_words else batch.column("text")):
                 if len(block.data) < length:
                     continue
                 spans = SpanHash(block.data)
-                grams = spans.every(ANCHOR)
+                grams = spans.every(size)
                 ranked = (grams & np.uint64(0xFFFFFFFF00000000)) | np.arange(len(grams), dtype=np.uint64)
-                anchor = (_sliding_min(ranked, length - ANCHOR + 1) & np.uint64(0xFFFFFFFF)).astype(np.int64)
+                anchor = (_sliding_min(ranked, length - size + 1) & np.uint64(0xFFFFFFFF)).astype(np.int64)
                 text = np.repeat(np.arange(len(block.offsets) - 1), np.diff(block.offsets))[: len(anchor)]
                 inside = np.arange(len(anchor)) + length <= block.offsets[text + 1]
                 turns = np.ones(len(anchor), bool)
@@ -71,11 +89,11 @@ def _stretches(length: int):
     return run
 
 
-def _cut(length: int):
+def _cut(length: int, by_words: bool):
     """The bytes of each wanted stretch; for hot anchors only the hashes of their windows."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            data, bounds = utf8(batch.column("text"))
+            data, bounds = utf8(word_codes(batch.column("text")) if by_words else batch.column("text"))
             wanted = batch.column("wanted")
             rows = np.repeat(np.arange(len(wanted)), wanted.value_lengths().to_numpy())
             fields = {f.name: x for f, x in zip(wanted.type.value_type, wanted.flatten().flatten())}
@@ -170,19 +188,28 @@ def _compare(length: int):
     return run
 
 
-def _remove(length: int):
+def _bytes_of_words(gone: np.ndarray, starts: np.ndarray, size: int) -> np.ndarray:
+    """Which bytes of a text go with the words whose codes are gone as a whole; the space after a word goes with it."""
+    words = gone.reshape(-1, CODE).all(1)
+    return np.repeat(np.append(False, words), np.diff(np.concatenate([[0], starts, [size]])))
+
+
+def _remove(length: int, by_words: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, bounds = utf8(batch.column("text"))
             rest, removed, spans, digests = [], [], [], []
             others = [k for k, name in enumerate(batch.schema.names) if name not in ("text", "runs")]
             for at, end, runs in zip(bounds[:-1].tolist(), bounds[1:].tolist(), batch.column("runs").to_pylist()):
-                steps = np.zeros(end - at + 1, np.int32)
+                starts = word_bounds(data[at:end], np.array([0, end - at]))[0] if by_words and runs else None
+                steps = np.zeros((end - at if starts is None else CODE * len(starts)) + 1, np.int32)
                 for found in runs or ():
                     pairs = np.array(found["gone"], np.int64) + found["start"]
                     np.add.at(steps, pairs[::2], 1)
                     np.subtract.at(steps, pairs[1::2] + length - 1, 1)
                 gone = np.cumsum(steps[:-1]) > 0
+                if starts is not None:
+                    gone = _bytes_of_words(gone, starts, end - at)
                 keep = data[at:end][~gone].tobytes()
                 rest.append(keep.decode("utf-8", "ignore"))
                 removed.append(int(gone.sum()))
@@ -196,9 +223,10 @@ def _remove(length: int):
 
 
 def remove_repeats(docs: DataFrame, length: int = 400, keep_first: bool = True,
-                   id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+                   id_column: str = "doc_id", text_column: str = "text", by_words: bool = False) -> DataFrame:
     """Cut out of each text the bytes that lie in a string of ``length`` bytes with another copy in the corpus.
 
+    With ``by_words``, ``length`` counts words, whatever space is between them.
     With ``keep_first`` only later copies go: the first one, by id and then by
     position, stays. Otherwise all copies go. Copies in the same text count, overlapping
     ones too, and all are judged on the input. Returns a row for each input row:
@@ -207,9 +235,10 @@ def remove_repeats(docs: DataFrame, length: int = 400, keep_first: bool = True,
     were cut in two are dropped from it. A null text counts as empty. Rows that repeat both id
     and text count as copies of each other, and of two such rows neither is the later one.
     """
+    length *= CODE if by_words else 1
     others = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != text_column])
     texts = docs.select(others.alias("row"), F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text")).withColumn("mark", F.xxhash64("id", "text"))
-    found = cut_lineage(texts.mapInArrow(_stretches(length), "id long, mark long, start int, windows int, times int, anchor long, stretch long"))
+    found = cut_lineage(texts.mapInArrow(_stretches(length, by_words), "id long, mark long, start int, windows int, times int, anchor long, stretch long"))
 
     kinds = found.groupBy("anchor", "stretch").agg(F.sum("times").alias("copies"), F.min(F.struct("id", "mark", "start", "windows")).alias("first"))
     kinds = cut_lineage(kinds.join(kinds.groupBy("anchor").agg(F.count("*").alias("kinds"), F.sum("copies").alias("all")).where("all > 1"), "anchor")
@@ -218,7 +247,7 @@ def remove_repeats(docs: DataFrame, length: int = 400, keep_first: bool = True,
     wanted = kinds.where("kinds > 1").select(F.col("first.mark").alias("mark"), F.struct(
         "anchor", "stretch", "copies", "first.start", "first.windows", (F.col("kinds") > HOT_STRETCHES).alias("hot")).alias("w"))
     pieces = texts.join(wanted.groupBy("mark").agg(F.collect_list("w").alias("wanted")), "mark").mapInArrow(
-        _cut(length), "anchor long, stretch long, copies long, id long, start int, bytes binary, hashes array<long>")
+        _cut(length, by_words), "anchor long, stretch long, copies long, id long, start int, bytes binary, hashes array<long>")
     sorted_ = (pieces.where("bytes is not null").select("anchor", "stretch", "id", "start", "bytes")
                .repartition("anchor").sortWithinPartitions("anchor", "id", "start")
                .mapInArrow(_compare(length), "anchor long, stretch long, earlier array<int>, other array<int>"))
@@ -237,7 +266,39 @@ def remove_repeats(docs: DataFrame, length: int = 400, keep_first: bool = True,
     out = texts.select("row").schema
     for name in ("n_bytes", "n_removed", "n_spans"):
         out = out.add(name, "long")
-    return texts.join(runs, "mark", "left").select("row", "text", "runs").mapInArrow(_remove(length), out.add("kept_sha256", "string").add("text", "string"))
+    return texts.join(runs, "mark", "left").select("row", "text", "runs").mapInArrow(_remove(length, by_words), out.add("kept_sha256", "string").add("text", "string"))
+
+
+def _has_few_words(words: int, length: int, text_column: str):
+    """Adds whether a text has a string of ``length`` bytes with fewer than so many whole words."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            flags = []
+            for block in text_blocks(batch.column(text_column)):
+                starts, ends, first = word_bounds(block.data, block.offsets)
+                for k, (at, end) in enumerate(zip(block.offsets[:-1].tolist(), block.offsets[1:].tolist())):
+                    own = slice(first[k], first[k + 1])
+                    # The longest such strings start just inside a word and end just inside a later one.
+                    lows, highs = np.append(at, starts[own] + 1), np.append(ends[own] - 1, end)
+                    last = np.minimum(np.arange(len(lows)) + words - 1, len(highs) - 1)
+                    flags.append(bool((highs[last] - lows >= length).any()))
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(flags, pa.bool_())], names=[*batch.schema.names, "_few"])
+    return run
+
+
+def without_passages(docs: DataFrame, words: int, length: int, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """The documents without passages of ``words`` words, or of ``length`` bytes, that an earlier one, or the same one, already has.
+
+    Passages of so many bytes but fewer words are rare in prose, and common where words are long
+    or not set apart by spaces. Only texts that have room for one are searched by bytes.
+    """
+    def cut(part: DataFrame, size: int, by_words: bool) -> DataFrame:
+        left = remove_repeats(part, size, True, id_column, text_column, by_words)
+        return left.select(*[(F.col("text") if c == text_column else F.col(f"row.`{c}`")).alias(c) for c in docs.columns])
+
+    flagged = docs.mapInArrow(_has_few_words(words, length, text_column), docs.withColumn("_few", F.lit(True)).schema)
+    by_bytes = cut_lineage(cut(flagged.where("_few").drop("_few"), length, False))
+    return cut(flagged.where("not _few").drop("_few").union(by_bytes), words, True)
 
 
 def _count_windows(pieces: DataFrame) -> DataFrame:

@@ -32,10 +32,11 @@ class Block(NamedTuple):
 
 
 def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Bytes of a string column and the offsets of its values; a null counts as an empty text."""
+    """Bytes of a string or binary column and the offsets of its values; a null counts as an empty text."""
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks()
-    column = pc.fill_null(column.cast(pa.large_string()), "")
+    binary = pa.types.is_large_binary(column.type)
+    column = pc.fill_null(column if binary else column.cast(pa.large_string()), b"" if binary else "")
     _, offsets, data = column.buffers()
     bounds = np.frombuffer(offsets, np.int64)[column.offset: column.offset + len(column) + 1] if offsets else np.zeros(1, np.int64)
     return np.frombuffer(data, np.uint8) if data else np.zeros(0, np.uint8), bounds

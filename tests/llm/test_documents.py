@@ -93,6 +93,19 @@ def test_repeats_match_brute_force(docs, odd, monkeypatch, hot):
     assert repeated_passages.remove_repeats(odd, size).count() == odd.count()
 
 
+def test_passages_of_over_fifty_words_are_cut_however_short(spark):
+    draw = random.Random(5)
+    make = lambda n, size: [f"{draw.randrange(16 ** size):0{size}x}" for _ in range(n)]
+    short, fewer, long = make(51, 3), make(50, 3), make(30, 15)  # 203, 199 and 479 bytes
+    texts = {}
+    for k, passage in enumerate((short, fewer, long)):
+        for j in (0, 1):
+            texts[2 * k + j] = (make(20 + j, 4), passage, make(30, 4))
+    docs = spark.createDataFrame([(k, "\n".join(map(" ".join, t))) for k, t in texts.items()], "doc_id long, text string")
+    got = {r.doc_id: "".join(r.text.split()) for r in repeated_passages.without_passages(docs, 51, 400).collect()}
+    assert got == {k: "".join(a + ([] if k in (1, 5) else b) + c) for k, (a, b, c) in texts.items()}
+
+
 def test_packing_is_a_round_trip(odd, texts):
     from tokenizers import Tokenizer
     path = f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json"
