@@ -1,6 +1,6 @@
 """Near-duplicate documents by set sketches of word shingles.
 
-Each distinct shingle set gets a sketch of ``REGISTERS`` truncated, exponentially
+Each distinct shingle set gets a sketch of ``REGISTERS`` or more truncated, exponentially
 spaced minima. Sketches merge by taking the larger register, and equal registers are
 the likelier the more two sets overlap, so bands of registers find candidates. The
 joint likelihood of two sketches then rules out pairs that can't reach the
@@ -24,7 +24,8 @@ from strata.llm.shingles import SHINGLE_WORDS, shingle_blocks
 from strata.llm.textblocks import mix
 from strata.session import cut_lineage
 
-REGISTERS, BAND = 64, 4
+#: Registers of a sketch for a threshold of ``PERCENT``, those of a band, and the most for any threshold.
+REGISTERS, PERCENT, BAND, MOST_REGISTERS = 64, 85, 4, 800
 #: Spacing and rate of the registers: value k stands for minima from SPACING**-k to SPACING**(1-k), times RATE.
 SPACING, RATE, TOP = 1.02, 20.0, 65_535
 #: A pair is ruled out if the threshold is less likely than the best estimate by this log ratio (four standard errors).
@@ -32,15 +33,21 @@ RULED_OUT = 8.0
 #: Members of a block that is compared within one task: sketches, and hashes of full sets.
 SKETCHES_PER_BLOCK, SHINGLES_PER_BLOCK = 4096, 2_000_000
 
-_FACTORS = (mix(np.arange(101, 101 + REGISTERS, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
-_TERMS = mix(np.arange(901, 901 + REGISTERS, dtype=np.uint64)).astype(np.uint32)
+_FACTORS = (mix(np.arange(101, 101 + MOST_REGISTERS, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
+_TERMS = mix(np.arange(901, 901 + MOST_REGISTERS, dtype=np.uint64)).astype(np.uint32)
 
 
-def registers(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+def registers_for(percent: int) -> int:
+    """How many registers lose no more pairs at the threshold, for want of an equal band, than ``REGISTERS`` do at ``PERCENT``."""
+    missed = lambda share: np.log1p(-min(max(share, 1), 99) ** BAND / 100 ** BAND)
+    return int(min(MOST_REGISTERS, max(REGISTERS, BAND * np.ceil(REGISTERS / BAND * missed(PERCENT) / missed(percent)))))
+
+
+def registers(hashes: np.ndarray, bounds: np.ndarray, count: int = REGISTERS) -> np.ndarray:
     """A row of register values for each set, given by its bounds in ``hashes``; no set may be empty."""
-    least = np.empty((len(bounds) - 1, REGISTERS), np.uint32)
+    least = np.empty((len(bounds) - 1, count), np.uint32)
     low = (hashes >> np.uint64(32)).astype(np.uint32)
-    for k in range(REGISTERS):
+    for k in range(count):
         spread = low * _FACTORS[k]
         spread += _TERMS[k]
         least[:, k] = np.minimum.reduceat(spread, bounds[:-1])
@@ -53,19 +60,19 @@ def _bands(sketches: np.ndarray) -> np.ndarray:
     return mix(words + mix(np.arange(1, words.shape[1] + 1, dtype=np.uint64))).view(np.int64)
 
 
-def _sketch(words: int):
+def _sketch(words: int, count: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, hashes, bounds in shingle_blocks(batch.column("text"), words):
                 sizes = np.diff(bounds)
                 some = np.flatnonzero(sizes)
                 total, other = np.zeros(len(sizes), np.uint64), np.zeros(len(sizes), np.uint64)
-                sketches = np.zeros((len(sizes), REGISTERS), np.uint16)
+                sketches = np.zeros((len(sizes), count), np.uint16)
                 if len(some):
                     starts = bounds[some]
                     total[some] = np.add.reduceat(hashes, starts)
                     other[some] = np.add.reduceat(mix(hashes ^ np.uint64(0x5851F42D4C957F2D)), starts)
-                    sketches[some] = registers(hashes, np.append(starts, len(hashes)))
+                    sketches[some] = registers(hashes, np.append(starts, len(hashes)), count)
                 keys = _bands(sketches)
                 yield pa.RecordBatch.from_arrays([
                     batch.column("id").slice(first, len(sizes)), batch.column("mark").slice(first, len(sizes)), pa.array(sizes), pa.array(total.view(np.int64)), pa.array(other.view(np.int64)),
@@ -123,12 +130,12 @@ def _edges(found: list[tuple[int, int]]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], names=["a", "b"])
 
 
-def _candidates(threshold: float):
+def _candidates(threshold: float, count: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table, bounds in whole_groups(batches, "pair"):
             nodes, side = table.column("node").to_numpy(), table.column("side").to_numpy()
             sizes = table.column("n_shingles").to_numpy().astype(float)
-            sketches = np.frombuffer(b"".join(table.column("sketch").to_pylist()), np.uint16).reshape(-1, REGISTERS)
+            sketches = np.frombuffer(b"".join(table.column("sketch").to_pylist()), np.uint16).reshape(-1, count)
             found = []
             for low, high in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
                 s, n, sd = sketches[low:high], sizes[low:high], side[low:high]
@@ -205,8 +212,9 @@ def near_duplicates(docs: DataFrame, percent: int = 85, words: int = SHINGLE_WOR
     words. Of repeated rows one is kept. Rows without an id take part; a group
     has a null ``component_id`` only if all its ids are null. Other columns are ignored.
     """
+    count = registers_for(percent)
     texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text")).withColumn("mark", F.xxhash64("id", "text"))
-    rows = cut_lineage(texts.mapInArrow(_sketch(words), "id long, mark long, n_shingles long, set_a long, set_b long, sketch binary, bands array<long>")
+    rows = cut_lineage(texts.mapInArrow(_sketch(words, count), "id long, mark long, n_shingles long, set_a long, set_b long, sketch binary, bands array<long>")
                        .withColumn("node", F.monotonically_increasing_id()))
     first = F.struct(F.col("id").isNull().alias("no_id"), "id", "node")
     sets = cut_lineage(rows.where("n_shingles > 0").groupBy("set_a", "set_b", "n_shingles").agg(
@@ -218,7 +226,7 @@ def near_duplicates(docs: DataFrame, percent: int = 85, words: int = SHINGLE_WOR
     members = keys.join(shared, "key").join(sets.select("node", "n_shingles", "sketch"), "node")
     members = in_block_pairs(members, "key", "node", F.ceil(F.col("members") / SKETCHES_PER_BLOCK))
     candidates = (members.select("pair", "side", "node", "n_shingles", "sketch").repartition("pair").sortWithinPartitions("pair")
-                  .mapInArrow(_candidates(percent / 100), "a long, b long"))
+                  .mapInArrow(_candidates(percent / 100, count), "a long, b long"))
     clusters = components(candidates)
 
     clusters = clusters.union(clusters.select(F.col("root").alias("node"), "root").distinct()).join(sets.select("node", "mark", "n_shingles"), "node")

@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from strata.llm import edit_fingerprints, language_model, mixture, near_duplicates, packing, quality_classifier, repeated_passages, text_outliers
 
 SCHEMA = "doc_id long, text string, lang string, source string, id string, mark string, size string, block string"
@@ -63,6 +64,17 @@ def test_near_duplicates_match_brute_force(docs, odd):
     assert near_duplicates.one_of_each(docs).columns == docs.columns
 
 
+def test_pipeline_drops_copies_that_share_four_fifths(spark):
+    words = [f"w{k}" for k in range(104)]
+    texts = [words, [*words[:50], "new", "words", *words[52:]], [*words[:30], "other", *words[31:60], "one", *words[61:90], "here", *words[91:]]]
+    docs = spark.createDataFrame([(k, " ".join(t)) for k, t in enumerate(texts)], "doc_id long, text string")  # the first two share 94 of 106 shingles, the last 85 of 115
+    assert {r.doc_id for r in corpus_pipeline.drop_near_copies(spark, docs, "").collect()} == {0, 2}
+    close = docs.where("doc_id = 0").union(spark.createDataFrame([(1, " ".join([*words[:30], "other", *words[31:60], "one", *words[61:]]))], docs.schema))  # 90 of 110
+    assert corpus_pipeline.drop_near_copies(spark, close, "").count() == 1
+    loss = lambda percent: (1 - (percent / 100) ** 4) ** (near_duplicates.registers_for(percent) / 4)
+    assert near_duplicates.registers_for(85) == 64 and loss(80) <= loss(85)
+
+
 def test_blocks_of_a_large_group_meet_in_pairs(docs, monkeypatch):
     expected = sorted(near_duplicates.near_duplicates(docs).collect())
     monkeypatch.setattr(near_duplicates, "SKETCHES_PER_BLOCK", 2)
