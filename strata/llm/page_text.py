@@ -37,38 +37,58 @@ _PURPOSES = set("""ad ads advert advertisement adverts banner sponsor sponsored
 sidebar footer masthead cookie cookies consent gdpr notice alert popup modal overlay newsletter subscribe subscription signup login share sharing social
 related recommended recommendations comment comments respond reply replies disqus search pagination pager copyright legal disclaimer widget
 complementary contentinfo navigation""".split())
-
-
-def _cut(name: str, attributes: str, in_article: bool) -> tuple[bool, str]:
-    """Whether a container is no part of an article, by its own account; and its style."""
+#: Of these, the ones whose articles are comments or teasers; the others may be wrapped around the page's own article.
+_OTHER_TEXTS = set("""ad ads advert advertisement adverts banner sponsor sponsored promo promotion nav navbar navigation menu sidebar footer related
+recommended recommendations comment comments respond reply replies disqus widget complementary contentinfo""".split())
+#: Parts of names that only say where a container is, as in "site-footer".
+_PLACES = {"site", "page", "main"}
+_OPEN, _UNLESS_ARTICLE, _SHUT = range(3)
+
+
+def _purposes(names: str) -> set[str]:
+    """What whole names say a container is for: "cookie-notice" does, "has-sidebar" doesn't."""
+    found = set()
+    for name in names.split():
+        parts = set(re.split(r"[^a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", name).lower())) - _PLACES - {""}
+        if parts <= _PURPOSES:
+            found |= parts
+    return found
+
+
+def _cut(name: str, attributes: str, in_article: bool) -> tuple[int, str]:
+    """Whether a container is no part of an article, by its own account, or only if it holds none; and its style."""
     if name in _BOILERPLATE or name == "header" and not in_article:
-        return True, name
+        return _UNLESS_ARTICLE if name in ("form", "fieldset", "header") else _SHUT, name
     if not attributes:
-        return False, name
+        return _OPEN, name
     found = {k.lower(): v.strip("\"'") for k, v in _NAMES.findall(attributes)}
     style = found.get("style", "").replace(" ", "").lower()
     if "hidden" in found or found.get("aria-hidden", "").lower() == "true" or "display:none" in style or "visibility:hidden" in style:
-        return True, name
-    words = " ".join(found.get(k, "") for k in ("class", "id", "role"))
-    parts = re.split(r"[^a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", words).lower())
-    return any(p in _PURPOSES for p in parts), f"{name}.{found.get('class', '')}"
+        return _SHUT, name
+    purposes = _purposes(" ".join(found.get(k, "") for k in ("class", "id", "role")))
+    return (_SHUT if purposes & _OTHER_TEXTS else _UNLESS_ARTICLE) if purposes else _OPEN, f"{name}.{found.get('class', '')}"
 
 
 def page_blocks(page: str) -> list[tuple[str, str, bool]]:
-    """The blocks of text outside boilerplate, in page order: path of containers, text, and whether it is in an article."""
-    blocks, words, stack = [], [], []  # stack: name, path, cut, in an article
-    top = ("", "", False, False)
+    """The blocks of text outside boilerplate, in page order: path of containers, text, and whether it is in an article.
+
+    Containers that hold the page's article stay, whatever they are called. Where nothing else
+    is left, so do those that mostly hold other texts, such as sidebars.
+    """
+    blocks, words, stack = [], [], []  # stack: name, path, places of the cut containers around, in an article
+    top = ("", "", (), False)
+    shut, holders, last_resort = set(), set(), set()
 
     def close():
         if words:
             if text := " ".join(html.unescape("".join(words)).split()):
-                blocks.append((top[1], text, top[3]))
+                blocks.append((top[1], text, top[3], top[2]))
             words.clear()
 
     at, end = 0, len(page)
     while at < end:
         tag = _TAG.search(page, at)
-        if not top[2] and (piece := page[at: tag.start() if tag else end]):
+        if (piece := page[at: tag.start() if tag else end]):
             words.append(piece)
         if not tag:
             break
@@ -86,14 +106,20 @@ def page_blocks(page: str) -> list[tuple[str, str, bool]]:
         if name in _CONTAINERS:
             if not tag[1]:
                 cut, style = _cut(name, tag[3], top[3])
+                own = name == "main" or name == "article" and top[0] != "article" and all(s[0] != "article" for s in stack)
+                if own:
+                    (last_resort if shut.intersection(top[2]) else holders).update(top[2])
                 stack.append(top)
-                top = (name, f"{top[1]}>{style}", top[2] or cut, top[3] or name in ("article", "main"))
+                top = (name, f"{top[1]}>{style}", (*top[2], at) if cut and not own else top[2], top[3] or name in ("article", "main"))
+                if cut == _SHUT and not own:
+                    shut.add(at)
             elif name == top[0] or any(name == s[0] for s in stack):
                 while top[0] != name:
                     top = stack.pop()
                 top = stack.pop()
     close()
-    return blocks
+    left = [b[:3] for b in blocks if holders.issuperset(b[3])]
+    return left or [b[:3] for b in blocks if (holders | last_resort).issuperset(b[3])]
 
 
 def _key(text: str) -> int:

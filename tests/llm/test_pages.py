@@ -25,6 +25,18 @@ def test_text_that_all_pages_of_a_site_share_is_cut(spark):
     assert {r.page_id: r.text for r in page_text.extract_text(pages).collect()} == {k: f"Story {k} about bird {k}" for k in range(20)}
 
 
+@pytest.mark.parametrize("wrapper, article", [
+    ("div class='content has-sidebar'", "article"), ("div class='page no-sidebar'", "main"), ("div class='notice'", "article"), ("form", "article"),
+    ("div class='sidebar'", "article"), ("main", "article class='social'"), ("div", "article class='legal'")])
+def test_containers_of_the_article_stay(wrapper, article):
+    end = lambda tag: f"</{tag.split()[0]}>"
+    page = f"<{wrapper}><{article}><p>Story</p><div class='ad'>Buy</div>{end(article)}<section id='comments'><article>Nice!</article></section>{end(wrapper)}"
+    assert [text for _, text, inside in page_text.page_blocks(page) if inside][0] == "Story"
+    assert "Buy" not in str(page_text.page_blocks(page))
+    if "'sidebar'" not in wrapper:
+        assert "Nice" not in str(page_text.page_blocks(page))
+
+
 RULES = [("com", "/", "allow"), ("shop.com", "/x/", "block"), ("a.shop.com", "/x/", "allow")]
 
 
