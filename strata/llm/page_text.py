@@ -1,8 +1,9 @@
 """Main text of web pages, with the help of a style tree for each site.
 
 Pages of one host are laid over each other: text at the same path of containers
-belongs to one node of the site's tree. A node whose text and layout hardly vary from page
-to page (low entropy) holds boilerplate, and its branch is cut from every page. Elements that
+belongs to one node of the site's tree. Where the text of a node hardly varies from page
+to page (low entropy), what it repeats is boilerplate and is cut. Copies of a page count once, and
+nothing inside an article is cut that way. Elements that
 say what they are, such as menus, footers and comment sections, need no such evidence.
 """
 
@@ -21,9 +22,10 @@ from strata.llm.url_rules import host
 from strata.session import cut_lineage
 
 #: A node is boilerplate if it is on this many pages of a host and its entropy, from 0 for
-#: the same on all pages to 1 for different on each, stays below the limit.
+#: the same on all pages to 1 for different on each, stays below the limit. Of its texts, those
+#: on two pages or more are cut, if that is at least the square root of the node's pages; this also bounds their number.
 LEAST_PAGES, LEAST_ENTROPY = 8, 0.35
-#: Cut nodes travel to all tasks if there are at most so many (of 8 bytes each), and by a join otherwise.
+#: Cut texts, and the nodes they are at, travel to all tasks if there are at most so many (of 8 bytes each), and by a join otherwise.
 MOST_BROADCAST = 100_000
 
 _TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>|<[!?/][^>]*>""", re.S)
@@ -126,18 +128,28 @@ def _key(text: str) -> int:
     return xxhash.xxh3_64_intdigest(text) - (1 << 63)
 
 
+def _contents(blocks: list[tuple[str, str, bool]]) -> dict[str, int]:
+    """A hash of each path outside articles and all text at it."""
+    branches: dict[str, list[str]] = {}
+    for path, text, inside in blocks:
+        if not inside:
+            branches.setdefault(path, [path]).append(text)
+    return {path: _key("\n".join(texts)) for path, texts in branches.items()}
+
+
 def _nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        hosts, nodes, contents = [], [], []
+        hosts, nodes, contents, copies = [], [], [], []
         for name, page in zip(batch.column("host").to_pylist(), batch.column("html").to_pylist()):
-            branches: dict[str, list[str]] = {}
-            for path, text, _ in page_blocks(page or ""):
-                branches.setdefault(path, []).append(text)
-            for path, texts in branches.items():
+            blocks = page_blocks(page or "")
+            whole = _key("\n".join(text for _, text, _ in blocks))
+            for path, content in _contents(blocks).items():
                 hosts.append(name)
                 nodes.append(_key(path))
-                contents.append(_key("\n".join(texts)))
-        yield pa.RecordBatch.from_arrays([pa.array(hosts, pa.string()), pa.array(nodes, pa.int64()), pa.array(contents, pa.int64())], names=["host", "node", "content"])
+                contents.append(content)
+                copies.append(whole)
+        yield pa.RecordBatch.from_arrays([pa.array(hosts, pa.string()), pa.array(nodes, pa.int64()), pa.array(contents, pa.int64()), pa.array(copies, pa.int64())],
+                                          names=["host", "node", "content", "page"])
 
 
 def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -145,11 +157,11 @@ def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         out = []
         for page, cut in zip(batch.column("html").to_pylist(), batch.column("cut").to_pylist()):
             blocks = page_blocks(page or "")
-            if cut:
-                cut = set(cut)
-                blocks = [b for b in blocks if _key(b[0]) not in cut]
             if any(inside for _, _, inside in blocks):
                 blocks = [b for b in blocks if b[2]]
+            elif cut:
+                cut, contents = set(cut), _contents(blocks)
+                blocks = [b for b in blocks if contents[b[0]] not in cut]
             out.append("\n".join(text for _, text, _ in blocks))
         keep = [k for k, name in enumerate(batch.schema.names) if name not in ("html", "host", "cut")]
         yield pa.RecordBatch.from_arrays([*[batch.column(k) for k in keep], pa.array(out, pa.string())], names=[*[batch.schema.names[k] for k in keep], "text"])
@@ -161,13 +173,17 @@ def extract_text(pages: DataFrame, url_column: str = "url", html_column: str = "
     Where a page marks its article, only text inside counts, and else all that isn't
     boilerplate. Character references are decoded and white space within a block is one space.
     A null or empty page gives an empty text. Pages without a host form a site together.
-    Repeated pages count each time. Columns called ``text``, ``host`` or ``cut`` are replaced or dropped.
+    Every row is kept, repeated pages too. Columns called ``text``, ``host`` or ``cut`` are replaced or dropped.
     """
     pages = pages.drop("text", "host", "cut").withColumn("host", host(F.col(url_column))).withColumnRenamed(html_column, "html")
-    counts = pages.select("host", "html").mapInArrow(_nodes, "host string, node long, content long").groupBy("host", "node", "content").agg(F.count("*").alias("n"))
+    found = pages.select("host", "html").mapInArrow(_nodes, "host string, node long, content long, page long").distinct()
+    counts = cut_lineage(found.groupBy("host", "node", "content").agg(F.count("*").alias("n")))
     nodes = counts.groupBy("host", "node").agg(F.sum("n").alias("pages"), F.sum(F.col("n") * F.log("n")).alias("same"))
     entropy = 1 - F.col("same") / (F.col("pages") * F.log("pages"))
-    low = cut_lineage(nodes.where(F.col("pages") >= LEAST_PAGES).where(entropy < LEAST_ENTROPY).groupBy("host").agg(F.collect_set("node").alias("cut")))
+    nodes = cut_lineage(nodes.where(F.col("pages") >= LEAST_PAGES).where(entropy < LEAST_ENTROPY).select("host", "node", "pages"))
+    nodes = F.broadcast(nodes) if nodes.count() <= MOST_BROADCAST else nodes
+    repeated = counts.where("n > 1").join(nodes, ["host", "node"]).where("n * n >= pages")
+    low = cut_lineage(repeated.groupBy("host").agg(F.collect_set("content").alias("cut")))
     many = low.agg(F.sum(F.size("cut"))).first()[0] or 0
     pages = pages.join(F.broadcast(low) if many <= MOST_BROADCAST else low, "host", "left")
     schema = pages.drop("html", "host", "cut").withColumn("text", F.lit("")).schema

@@ -25,6 +25,13 @@ def test_text_that_all_pages_of_a_site_share_is_cut(spark):
     assert {r.page_id: r.text for r in page_text.extract_text(pages).collect()} == {k: f"Story {k} about bird {k}" for k in range(20)}
 
 
+@pytest.mark.parametrize("tag", ["article", "div"])
+def test_copies_of_a_page_are_no_boilerplate(spark, tag):
+    page = f"<body><div class='top'>All about birds</div><{tag}><p>Story {{0}} about bird {{0}}</p></{tag}></body>"
+    pages = spark.createDataFrame([(k, "http://birds.org/", page.format(max(k, 75))) for k in range(100)], "page_id int, url string, html string")
+    assert {r.page_id: r.text for r in page_text.extract_text(pages).collect()} == {k: f"Story {max(k, 75)} about bird {max(k, 75)}" for k in range(100)}
+
+
 @pytest.mark.parametrize("wrapper, article", [
     ("div class='content has-sidebar'", "article"), ("div class='page no-sidebar'", "main"), ("div class='notice'", "article"), ("form", "article"),
     ("div class='sidebar'", "article"), ("main", "article class='social'"), ("div", "article class='legal'")])
