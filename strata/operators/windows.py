@@ -108,8 +108,12 @@ class SlicedOrder:
         keep = [c for c in self.df.columns if c != "_slice"]
         return joined.select(*keep, *outs)
 
-    def row_number(self, out: str = "row_number", with_group_size: str | None = None) -> DataFrame:
-        """1-based position of each row in its group; optionally the group's row count."""
+    def row_number(self, out: str = "row_number", with_group_size: str | None = None,
+                   number_type: str = "int") -> DataFrame:
+        """1-based position of each row in its group; optionally the group's row count.
+
+        Groups of over two billion rows need ``bigint`` as ``number_type``.
+        """
         local = self.df.withColumn("_local", F.row_number().over(self.local_window()))
         summary = self.df.groupBy(*self.keys, "_slice").agg(F.count(F.lit(1)).alias("_part"))
         across = self._across()
@@ -119,7 +123,7 @@ class SlicedOrder:
             carry = carry.withColumn("_size", F.sum("_part").over(Window.partitionBy(*self.keys)))
         carry = carry.drop("_part")
         joined = self._join_back(local, carry)
-        out_df = joined.withColumn(out, (F.col("_local") + F.col("_carry")).cast("int"))
+        out_df = joined.withColumn(out, (F.col("_local") + F.col("_carry")).cast(number_type))
         if with_group_size:
             out_df = out_df.withColumnRenamed("_size", with_group_size)
         return out_df.drop("_local", "_carry", "_slice")
