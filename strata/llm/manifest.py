@@ -3,13 +3,14 @@
 Whoever holds the root can tell from a row and its proof, the digests of its siblings on
 the way up, whether the row is unchanged, without reading any other row.
 
-Every level is a self-join: each node computes the places of its siblings by shifting its own
-slot within its run, and meets them there. Rows then hold the whole run, and those in slot
-zero emit the parent. Runs spread evenly over tasks, however large a group is.
+Every level is a self-join: the node in slot zero of each run computes the places of its siblings by
+shifting its own, meets them there, and emits the parent. Runs spread evenly over tasks, however large a group is.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,6 +18,9 @@ from strata.operators.windows import SlicedOrder
 from strata.session import cut_lineage
 
 FAN = 16
+#: Bytes of a digest.
+DIGEST = 32
+PATH = "array<struct<left:binary,right:binary>>"
 
 
 def _hex(digest: Column) -> Column:
@@ -30,18 +34,20 @@ def row_digest(*values: Column) -> Column:
 
 
 def _runs(nodes: DataFrame, fan: int) -> DataFrame:
-    """Each node with the digests ``left`` and ``right`` of it in its run, one after the other as bytes."""
-    first, slot = F.col("place") - F.col("place") % fan, F.col("place") % fan
-    length = F.least(F.lit(fan).cast("long"), F.col("size") - first)
-    shifted = F.transform(F.sequence(F.lit(0).cast("long"), length - 1), lambda step: first + (slot + step) % length)
-    wanted = nodes.select("tree", "size", F.col("place").alias("own"), F.explode(shifted).alias("place"))
+    """The digests of each run of siblings, one after the other as bytes, and that of their parent."""
+    last = F.least(F.col("place") + fan, F.col("size")) - 1
+    wanted = nodes.where(F.col("place") % fan == 0).select("tree", "size", F.floor(F.col("place") / fan).alias("run"), F.explode(F.sequence("place", last)).alias("place"))
     met = wanted.join(nodes.select("tree", "place", "digest"), ["tree", "place"])
-    run = met.groupBy("tree", "own", "size").agg(F.sort_array(F.collect_list(F.struct("place", "digest"))).alias("run"))
-    slot = (F.col("own") % fan).cast("int")
-    # An empty binary keeps the result binary where there is nothing on one side.
-    side = lambda part: F.aggregate(part, F.lit(b""), lambda done, node: F.concat(done, node["digest"]))
-    return run.select("tree", F.col("own").alias("place"), "size", F.get("run", slot)["digest"].alias("digest"),
-                      side(F.slice("run", F.lit(1), slot)).alias("left"), side(F.slice("run", slot + 2, F.lit(fan))).alias("right"))
+    runs = met.groupBy("tree", "run", "size").agg(F.sort_array(F.collect_list(F.struct("place", "digest"))).alias("nodes"))
+    joined = F.aggregate("nodes", F.lit(b""), lambda done, node: F.concat(done, node["digest"]))
+    return runs.select("tree", "run", F.ceil(F.col("size") / fan).alias("size"), joined.alias("digests")).withColumn(
+        "parent", F.unhex(F.sha2(_hex(F.col("digests")), 256)))
+
+
+def _step(slot: Column) -> Column:
+    """What lies left and right of a slot in the run of its row."""
+    at = (slot * DIGEST).cast("int")
+    return F.array(F.struct(F.substring("digests", F.lit(1), at).alias("left"), F.substring("digests", at + DIGEST + 1, F.octet_length("digests")).alias("right")))
 
 
 def fold(leaf: Column, path: Column) -> Column:
@@ -54,37 +60,36 @@ def proof_digest(path: Column) -> Column:
     return F.sha2(F.array_join(F.transform(path, lambda step: F.concat(_hex(step["left"]), _hex(step["right"]))), ""), 256)
 
 
-def _grow(nodes: DataFrame, fan: int) -> list[tuple[DataFrame, DataFrame]]:
-    """For each level, from the leaves up: the nodes with their siblings, and the roots of the trees that end there."""
-    size = nodes.agg(F.max("size")).first()[0] or 0
-    levels = []
-    while size:
-        done = nodes.where("size = 1").select("tree", "place", "digest")
-        inner = cut_lineage(_runs(nodes.where("size > 1"), fan)) if size > 1 else None
-        levels.append((inner, done))
-        if inner is None:
+def _with_paths(leaves: DataFrame, fan: int, above: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+    """Adds ``top``, the root of each leaf's tree, and ``path``: the steps in its own tree, then those that ``above(roots)`` has for the tree."""
+    nodes, levels, roots = leaves.select("tree", "place", "size", "digest"), [], []
+    size = nodes.agg(F.max("size")).first()[0] or 1
+    while True:
+        roots.append(nodes.where("size = 1").select("tree", F.col("digest").alias("top")))
+        if size == 1:
             break
-        parent = F.unhex(F.sha2(F.concat(_hex(F.col("digest")), _hex(F.col("right"))), 256))
-        nodes = inner.where(F.col("place") % fan == 0).select("tree", F.floor(F.col("place") / fan).alias("place"),
-                                                              F.ceil(F.col("size") / fan).alias("size"), parent.alias("digest"))
+        levels.append(cut_lineage(_runs(nodes.where("size > 1"), fan)))
+        nodes = levels[-1].select("tree", F.col("run").alias("place"), "size", F.col("parent").alias("digest"))
         size = -(-size // fan)
-    return levels
+    every = roots[0]
+    for some in roots[1:]:
+        every = every.union(some)
+    ends = above(every) if above else every.withColumn("path", F.array().cast(PATH))
 
+    higher = None
+    for runs in reversed(levels):
+        own = runs.where("size = 1").join(ends, "tree").select("tree", "run", "digests", "top", "path")
+        if higher is not None:
+            own = own.union(_up(runs.where("size > 1").select("tree", F.col("run").alias("place"), F.col("digests").alias("own")), higher, fan).select("tree", "place", "own", "top", "path"))
+        higher = own
+    alone = leaves.where("size = 1").join(ends, "tree")
+    return alone if higher is None else alone.unionByName(_up(leaves.where("size > 1"), higher, fan))
 
-def _paths(levels: list[tuple[DataFrame, DataFrame]], above: DataFrame | None, fan: int) -> DataFrame:
-    """The path of every leaf: the steps in its own tree, then those that ``above`` has for the tree; ``top`` is its tree's root."""
-    paths = None
-    for inner, done in reversed(levels):
-        done = done.withColumn("top", F.col("digest"))
-        ended = done.join(above, "tree") if above is not None else done.withColumn("path", F.array().cast("array<struct<left:binary,right:binary>>"))
-        ended = ended.select("tree", "place", "top", "path")
-        if paths is None:
-            paths = ended
-            continue
-        higher = paths.select("tree", F.col("place").alias("run"), "top", "path")
-        steps = inner.withColumn("run", F.floor(F.col("place") / fan)).join(higher, ["tree", "run"])
-        paths = ended.union(steps.select("tree", "place", "top", F.concat(F.array(F.struct("left", "right")), "path").alias("path")))
-    return paths
+
+def _up(nodes: DataFrame, runs: DataFrame, fan: int) -> DataFrame:
+    """Adds to each node the path through its run, which goes on as that of the run's parent."""
+    met = nodes.withColumn("run", F.floor(F.col("place") / fan)).join(runs, ["tree", "run"])
+    return met.withColumn("path", F.concat(_step(F.col("place") % fan), "path")).drop("run", "digests")
 
 
 def manifest(rows: DataFrame, leaf: Column, group: str, order: str, keep: tuple[str, ...] = (), fan: int = FAN) -> DataFrame:
@@ -106,23 +111,16 @@ def manifest(rows: DataFrame, leaf: Column, group: str, order: str, keep: tuple[
                          F.struct(F.lit(0).alias("_"), *[F.col(f"`{c}`") for c in keep]).alias("kept"))
     numbered = SlicedOrder(leaves, "tree", ["order", "digest"]).row_number("place", "size", number_type="bigint")
     leaves = cut_lineage(numbered.withColumn("place", F.col("place") - 1))
-    levels = _grow(leaves.select("tree", "place", "size", "digest"), fan)
-    if not levels:
-        out = leaves.select("order", "kept", "digest", F.col("digest").alias("top"), F.col("digest").alias("root"),
-                            F.array().cast("array<struct<left:binary,right:binary>>").alias("path"))
-    else:
-        tops = levels[0][1].select("tree", "digest")
-        for _, done in levels[1:]:
-            tops = tops.union(done.select("tree", "digest"))
-        groups = SlicedOrder(tops.withColumn("all", F.lit(0)), "all", ["tree"]).row_number("place", "size", number_type="bigint")
-        groups = cut_lineage(groups.select("tree", F.col("all").alias("forest"), F.col("place") - 1, "size", "digest").toDF("name", "tree", "place", "size", "digest"))
-        upper = _paths(_grow(groups.select("tree", "place", "size", "digest"), fan), None, fan)
-        above = cut_lineage(groups.select("name", "place").join(upper, "place").select(F.col("name").alias("tree"), F.col("top").alias("root"), "path"))
-        root = above.select("root").first()[0]
-        paths = _paths(levels, above.select("tree", "path"), fan)
-        out = leaves.join(paths, ["tree", "place"]).select("order", "kept", "digest", "top", F.lit(root).alias("root"), "path")
+
+    def forest(tops: DataFrame) -> DataFrame:
+        """The roots of all groups make up a tree themselves."""
+        groups = SlicedOrder(tops.select(F.lit(0).alias("all"), F.col("tree").alias("name"), F.col("top").alias("digest")), "all", ["name"])
+        groups = groups.row_number("place", "size", number_type="bigint").withColumn("place", F.col("place") - 1).withColumnRenamed("all", "tree")
+        return cut_lineage(_with_paths(cut_lineage(groups), fan).select(F.col("name").alias("tree"), F.struct(F.col("digest").alias("own"), F.col("top").alias("root")).alias("top"), "path"))
+
+    out = _with_paths(leaves, fan, forest)
     return out.select(F.col("order").alias(order), *[F.col(f"kept.`{c}`") for c in keep],
-                      _hex(F.col("digest")).alias("leaf"), _hex(F.col("top")).alias("subroot"), _hex(F.col("root")).alias("root"), "path")
+                      _hex(F.col("digest")).alias("leaf"), _hex(F.col("top.own")).alias("subroot"), _hex(F.col("top.root")).alias("root"), "path")
 
 
 def document_digest(text: Column | None = None) -> Column:
