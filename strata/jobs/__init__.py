@@ -8,7 +8,7 @@ from __future__ import annotations
 import importlib
 import inspect
 
-MODULES = ("layers", "reports", "people", "quality", "ingest", "files", "baskets")
+MODULES = ("layers", "reports", "people", "quality", "ingest", "files", "baskets", "history")
 
 
 def catalog() -> dict:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from strata.jobs.common import feeds
+from strata.jobs.common import feeds, staged
 from strata.plans import baskets as B
 from strata.session import new_run_folder
 
@@ -30,3 +30,13 @@ def nested_orders_transform(spark: SparkSession, folder: str) -> DataFrame:
     path = f"{new_run_folder(spark, 'baskets')}/flat_orders"
     flat.write.mode("overwrite").partitionBy("order_year", "order_month").parquet(path)
     return spark.read.schema(flat.schema).parquet(path).select(*FLAT_ORDER_COLUMNS)
+
+
+def basket_to_order_match(spark: SparkSession, folder: str) -> DataFrame:
+    """Each basket with the staged order of the same customer and day that it most likely became, if any."""
+    return B.match_orders(feeds(spark, folder).basket_feed, staged(spark, folder).orders.table)
+
+
+def basket_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Products bought again, added and dropped from one basket of a customer to the next."""
+    return B.changes(feeds(spark, folder).basket_feed)

@@ -4,10 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from strata.jobs.common import feeds, staged
+from strata.jobs.common import feeds, publish, staged
+from strata.jobs.ingest import customer_latest_upsert
 from strata.operators.cleaning import remove_outliers_iqr
 from strata.operators.hierarchy import walk_tree
 from strata.plans import people as P
+from strata.plans.checks import CSV_HEADER, typed_csv
+from strata.session import new_run_folder
 
 
 def quick_clean(spark: SparkSession, folder: str) -> DataFrame:
@@ -58,3 +61,24 @@ def outlier_filter_iqr(spark: SparkSession, folder: str) -> DataFrame:
     """Staged orders whose amount lies inside the exact interquartile fences."""
     orders = staged(spark, folder).orders.table
     return remove_outliers_iqr(orders, "total_amount", 1.5).select("order_id", "total_amount")
+
+
+def customer_golden_records(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """One record for each person behind the current customers.
+
+    The table ``person_ids`` under ``target`` (a new folder by default) tells each customer's person.
+    """
+    customers = customer_latest_upsert(spark, folder)
+    persons = publish(P.person_ids(customers), f"{target or new_run_folder(spark, 'persons')}/person_ids")
+    return P.golden_records(customers, persons)
+
+
+def staff_export_payroll(spark: SparkSession, folder: str, strict: bool = False, target: str | None = None) -> DataFrame:
+    """Headcount and payroll of each department from the staff CSV exports, written to ``target`` (a new folder by default).
+
+    Malformed lines are dropped. With ``strict`` a single one stops the job before it writes anything.
+    """
+    lines = typed_csv(feeds(spark, folder).employee_csv_lines)
+    if strict and (bad := lines.where("NOT is_good").select("source_file", "line_no").first()):
+        raise ValueError(f"malformed line {bad.line_no} in {bad.source_file}; nothing was loaded")
+    return publish(P.payroll(lines.where("is_good"), 5, CSV_HEADER), f"{target or new_run_folder(spark, 'payroll')}/payroll")

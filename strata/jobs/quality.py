@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from strata.jobs.common import feeds, publish, staged
 from strata.jobs.layers import STEP_SCHEMA
 from strata.operators.dedupe import keep_unique_keys
+from strata.operators import quality as Q
 from strata.operators.quantiles import exact_quantiles
 from strata.plans import checks as C
 from strata.plans import marts
@@ -30,9 +31,13 @@ def key_skew_profile(spark: SparkSession, folder: str) -> DataFrame:
     return C.key_skew_profile(feeds(spark, folder).order_line_feed, "product_id")
 
 
+#: Tables of the landing area itself; customer profiles are another system's export.
+AUDITED = [name for name in SCHEMAS if name != "customer_profile_feed"]
+
+
 def table_audit(spark: SparkSession, folder: str) -> DataFrame:
     f = feeds(spark, folder)
-    return C.table_audit(spark, SCHEMAS, lambda name: spark.read.parquet(f.path(name)))
+    return C.table_audit(spark, AUDITED, lambda name: spark.read.parquet(f.path(name)))
 
 
 def schema_compare(spark: SparkSession, folder: str) -> DataFrame:
@@ -227,3 +232,16 @@ def revenue_reconciliation(spark: SparkSession, folder: str, tolerance: float =
 def order_status_transitions(spark: SparkSession, folder: str) -> DataFrame:
     """Per channel and month: orders first landed as pending and the status they ended in."""
     return C.status_transitions(feeds(spark, folder).order_feed)
+
+
+def feed_rule_report(spark: SparkSession, folder: str, assert_all: bool = False, target: str | None = None) -> DataFrame:
+    """Type, phone, outlier and free-condition rules over four feeds, with the five worst rules of all.
+
+    The report and a summary for each feed are written to ``target`` (a new folder by default). With ``assert_all``, a failed rule then stops the job.
+    """
+    root = target or new_run_folder(spark, "feed_rules")
+    report = publish(Q.check_tables(C.feed_rules(feeds(spark, folder))), f"{root}/report")
+    publish(Q.summarize_checks(report), f"{root}/summary")
+    if assert_all and (failed := [f"{r.dataset}.{r.rule}" for r in report.where("NOT passed").collect()]):
+        raise Q.ValidationError("failed rules: " + ", ".join(sorted(failed)))
+    return report.select("dataset", "rule", "failed_rows", "passed", "worst_rank")

@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 
 from strata.functions.dates import parse_date, parse_timestamp
 from strata.functions.money import money, pct
-from strata.functions.text import EMAIL_PATTERN, full_match, is_valid_email
+from strata.functions.text import EMAIL_PATTERN, PHONE_PATTERN, full_match, is_valid_email
 from strata.operators import quality as Q
 from strata.plans.marts import completed_lines
 from strata.plans.staging import CATEGORIES, ORDER_STATUSES, SEGMENTS
@@ -402,3 +402,25 @@ def status_transitions(orders: DataFrame) -> DataFrame:
         F.count_if(last == "returned").alias("ended_returned"),
         F.count_if(last == "pending").alias("still_pending"))
     return out.withColumn("completion_pct", pct("ended_completed", "first_pending"))
+
+
+def feed_rules(feeds) -> dict:
+    """The rules that landed feeds are checked against, by dataset and name."""
+    customers, products, orders, items = feeds.customer_feed, feeds.product_feed, feeds.order_feed, feeds.order_line_feed
+    not_completed = ~F.coalesce(F.col("order_status") == "completed", F.lit(False))
+    return {
+        "customers": (customers, {
+            "phone_format": Q.matches(customers, "phone", PHONE_PATTERN),
+            "signup_by_landing": Q.holds("signup_by_landing", F.col("signup_date") <= F.col("landing_date"))}),
+        "products": (products, {
+            "price_covers_cost": Q.holds("price_covers_cost", F.col("price") >= F.col("cost")),
+            "price_outliers": Q.outliers_iqr(products, "price")}),
+        "orders": (orders, {
+            "customer_id_type": Q.has_type(orders, "customer_id", "int"),
+            "completed_positive": Q.holds("completed_positive", not_completed | (F.col("total_amount") > 0)),
+            "total_amount_outliers": Q.outliers_iqr(orders, "total_amount")}),
+        "order_items": (items, {
+            "quantity_positive": Q.holds("quantity_positive", F.col("quantity") > 0),
+            "unit_price_positive": Q.holds("unit_price_positive", F.col("unit_price") > 0),
+            "unit_price_outliers": Q.outliers_iqr(items, "unit_price")}),
+    }

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.functions.money import ratio_money
-from strata.functions.text import strip_space
+from strata.functions.text import standardize, strip_space
 from strata.operators.cleaning import (clamp, flag_and_cap, mean_of, mode_of, quick_clean,
                                        remove_outliers_zscore)
+from strata.operators.components import components, links_by
 from strata.operators.hierarchy import walk_tree
 from strata.operators.quantiles import exact_quantiles
 from strata.operators.windows import fill_backward, fill_forward
@@ -103,3 +104,35 @@ def paid_above_manager(employees: DataFrame) -> DataFrame:
             .where(F.col("salary").isNotNull() & F.col("manager_salary").isNotNull()
                    & (F.col("salary") > F.col("manager_salary")))
             .select("employee_id", "salary", "manager_id", "manager_salary"))
+
+
+PERSON_DETAILS = ["customer_name", "email", "phone", "country", "customer_segment"]
+
+
+def person_ids(customers: DataFrame) -> DataFrame:
+    """Each customer's ``person_id``: the smallest id among those linked by email, or by name and country, directly or through others.
+
+    Texts are compared in lower case with white space tidied; missing and blank ones link nothing.
+    """
+    known = lambda c: F.when(standardize(c) != "", standardize(c))
+    keys = customers.select("customer_id", known("email").alias("email"), known("customer_name").alias("name"), known("country").alias("country"))
+    links = links_by(keys, "customer_id", "email").union(links_by(keys, "customer_id", "name", "country"))
+    groups = components(links).withColumnRenamed("node", "customer_id")
+    return customers.select("customer_id").join(groups, "customer_id", "left").select(
+        "customer_id", F.coalesce("root", "customer_id").alias("person_id"))
+
+
+def golden_records(customers: DataFrame, persons: DataFrame) -> DataFrame:
+    """One row a person: how many customer ids, the newest known value of each detail, and the first signup."""
+    # The latest landing wins, then the smallest id; the aggregation works on the map side, too.
+    newest = lambda c: F.max(F.when(F.col(c).isNotNull(), F.struct("last_landing_date", -F.col("customer_id"), c)))[c].alias(c)
+    return customers.join(persons, "customer_id").groupBy("person_id").agg(
+        F.count(F.lit(1)).alias("customer_count"), *[newest(c) for c in PERSON_DETAILS], F.min("signup_date").alias("signup_date"))
+
+
+def payroll(staff: DataFrame, least_filled: int, columns: list[str]) -> DataFrame:
+    """Headcount and pay of each department, over rows with enough of ``columns`` filled, department and salary among them."""
+    complete = staff.dropna(thresh=least_filled, subset=columns).dropna(subset=["department", "salary"])
+    return complete.groupBy("department").agg(
+        F.count(F.lit(1)).alias("headcount"), F.sum("salary").alias("total_salary"),
+        ratio_money(F.sum("salary"), F.count(F.lit(1)), 12, 2).alias("mean_salary"), F.min("hire_date").alias("first_hire_date"))

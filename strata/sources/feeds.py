@@ -111,6 +111,15 @@ EMPLOYEE_CSV_LINES = T.StructType([
     T.StructField("line", T.StringType()),
 ])
 
+CUSTOMER_PROFILE_FEED = T.StructType([
+    T.StructField("customer_id", T.LongType()),
+    T.StructField("country", T.StringType()),
+    T.StructField("customer_segment", T.StringType()),
+    T.StructField("loyalty_points", T.IntegerType()),
+    T.StructField("landing_date", T.DateType()),
+    T.StructField("source_file", T.StringType()),
+])
+
 SCHEMAS = {
     "product_feed": PRODUCT_FEED,
     "category_tree": CATEGORY_TREE,
@@ -121,6 +130,7 @@ SCHEMAS = {
     "employees": EMPLOYEES,
     "employee_sales": EMPLOYEE_SALES,
     "employee_csv_lines": EMPLOYEE_CSV_LINES,
+    "customer_profile_feed": CUSTOMER_PROFILE_FEED,
 }
 
 # The four feeds the raw layer ingests, keyed by raw table name.

@@ -34,14 +34,16 @@ def test_rerun_adds_nothing_and_restart_matches_one_run(spark):
     assert [tuple(r) for r in counts(one, "orders")] == [tuple(r) for r in want]
 
 
-def test_half_written_date_is_replaced_on_restart(spark):
+def test_half_written_date_is_replaced_on_restart(spark, monkeypatch):
     folder = f"{data_root()}/sf0.001"
     orders = read_feed(spark, folder, "order_feed")
     raw = RawLayer(spark, tempfile.mkdtemp(prefix="raw-partial-"))
     first_day = orders.agg(F.min("landing_date")).first()[0]
-    # Simulate a stopped run: data of one date written, the log entry never appended.
-    raw._write_dates("orders", orders.where(F.col("landing_date") == first_day).limit(1)
-                     .withColumns({"ingested_at": F.lit(TS), "partition_date": F.col("landing_date")}))
+    # Simulate a stopped run: a real ingest of part of one date, whose log is then taken for another table's.
+    raw.ingest("orders", orders.where(F.col("landing_date") == first_day).limit(1), dt.date(2026, 1, 31), TS)
+    stopped = RawLayer(spark, raw.root)
+    monkeypatch.setattr(RawLayer, "log_path", property(lambda layer: f"{layer.root}/_log_of_whole_runs"))
+    raw = stopped
     raw.ingest("orders", orders, dt.date(2026, 1, 31), TS)
     got = dict(raw.partition_counts("orders").select("partition_date", "row_count").collect())
     assert got[first_day] == orders.where(F.col("landing_date") == first_day).count()
