@@ -105,23 +105,23 @@ def plausible(one: np.ndarray, others: np.ndarray, size: float, sizes: np.ndarra
     return (top >= threshold - 1e-9) & (best - at <= RULED_OUT)
 
 
-def _forest(count: int, matches) -> list[tuple[int, int]]:
-    """Spanning edges of the graph in which ``matches(i)`` gives the neighbours of member i among those after it."""
-    root = list(range(count))
-
-    def find(i):
-        while root[i] != i:
-            root[i] = root[root[i]]
-            i = root[i]
-        return i
-
-    edges = []
-    for i in range(count):
-        for j in matches(i):
-            a, b = find(i), find(int(j))
-            if a != b:
-                root[max(a, b)] = min(a, b)
-                edges.append((i, int(j)))
+def _forest(side: np.ndarray, matches) -> list[tuple[int, int]]:
+    """Spanning edges of the graph in which ``matches(i, rest)`` tells which of the members ``rest`` are neighbours of i.
+
+    Members found once are not compared again, so a large group of copies costs
+    little more than comparing all of them with the first. If there are two sides, only members of different ones are compared.
+    """
+    crossed, rest, edges = side.any(), np.arange(len(side)), []
+    while len(rest):
+        reached, rest = [int(rest[0])], rest[1:]
+        while reached and len(rest):
+            i = reached.pop()
+            fits = side[rest] != side[i] if crossed else np.ones(len(rest), bool)
+            if fits.any():
+                fits[fits] = matches(i, rest[fits])
+                edges += [(i, j) for j in rest[fits].tolist()]
+                reached += rest[fits].tolist()
+                rest = rest[~fits]
     return edges
 
 
@@ -138,49 +138,34 @@ def _candidates(threshold: float, count: int):
             sketches = np.frombuffer(b"".join(table.column("sketch").to_pylist()), np.uint16).reshape(-1, count)
             found = []
             for low, high in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
-                s, n, sd = sketches[low:high], sizes[low:high], side[low:high]
-                crossed = sd.any()
-
-                def matches(i):
-                    fits = plausible(s[i], s[i + 1:], n[i], n[i + 1:], threshold) if i + 1 < len(s) else np.zeros(0, bool)
-                    return np.flatnonzero(fits & (sd[i + 1:] != sd[i]) if crossed else fits) + i + 1
-                found += [(nodes[low + i], nodes[low + j]) for i, j in _forest(high - low, matches)]
+                s, n = sketches[low:high], sizes[low:high]
+                pairs = _forest(side[low:high], lambda i, rest: plausible(s[i], s[rest], n[i], n[rest], threshold))
+                found += [(nodes[low + i], nodes[low + j]) for i, j in pairs]
             yield _edges(found)
     return run
 
 
-def overlaps(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """Sizes of the intersections of all pairs of sets.
+class Overlaps:
+    """Sizes of the intersections of one set with others, without a matrix of all pairs.
 
-    Only hashes that lie in two sets or more count. They become columns of 0/1
-    matrices, in the order of the first set that holds them, so that a slice of
-    columns touches few rows where few sets overlap.
+    Only hashes that lie in two sets or more count; each gets a number, so that looking one up takes a step.
     """
-    count = len(bounds) - 1
-    rows = np.repeat(np.arange(count), np.diff(bounds))
-    order = np.argsort(hashes, kind="stable")
-    ordered = hashes[order]
-    fresh = np.ones(len(ordered), bool)
-    np.not_equal(ordered[1:], ordered[:-1], out=fresh[1:])
-    column = np.cumsum(fresh) - 1
-    times = np.bincount(column, minlength=1)
-    shared = times[column] > 1
-    column, row = column[shared], rows[order][shared]
-    _, column = np.unique(column, return_inverse=True)
-    starts = np.flatnonzero(np.append(True, column[1:] != column[:-1])) if len(column) else np.zeros(0, int)
-    rank = np.empty(len(starts), np.int64)
-    rank[np.argsort(row[starts], kind="stable")] = np.arange(len(starts))
-    column = rank[column]
-    order = np.argsort(column, kind="stable")
-    column, row = column[order], row[order]
-    total = np.zeros((count, count), np.float32)
-    for low in range(0, len(starts), 2048):
-        a, b = np.searchsorted(column, [low, low + 2048])
-        touched, at = np.unique(row[a:b], return_inverse=True)
-        part = np.zeros((len(touched), 2048), np.float32)
-        part[at, column[a:b] - low] = 1
-        total[np.ix_(touched, touched)] += part @ part.T
-    return total
+
+    def __init__(self, hashes: np.ndarray, bounds: np.ndarray):
+        numbers, times = np.unique(hashes, return_inverse=True, return_counts=True)[1:]
+        shared = times[numbers] > 1
+        self._numbers, self._has = numbers[shared].astype(np.int32), np.zeros(len(times), bool)
+        self._bounds = np.append(0, np.cumsum(shared))[bounds]
+
+    def __call__(self, one: int, others: np.ndarray) -> np.ndarray:
+        own = self._numbers[self._bounds[one]: self._bounds[one + 1]]
+        self._has[own] = True
+        starts, sizes = self._bounds[others], self._bounds[others + 1] - self._bounds[others]
+        ends = np.cumsum(sizes)
+        at = np.arange(ends[-1]) + np.repeat(starts - ends + sizes, sizes)
+        found = np.append(0, np.cumsum(self._has[self._numbers[at]]))
+        self._has[own] = False
+        return found[ends] - found[ends - sizes]
 
 
 def _links(words: int, percent: int):
@@ -191,12 +176,12 @@ def _links(words: int, percent: int):
             for low, high in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
                 parts = [(h, np.diff(b)) for _, h, b in shingle_blocks(table.column("text").slice(low, high - low), words)]
                 sizes = np.concatenate([n for _, n in parts])
-                common = overlaps(np.concatenate([h for h, _ in parts]), np.append(0, np.cumsum(sizes)))
-                linked = 100 * common >= percent * (sizes[:, None] + sizes[None, :] - common)
-                sd = side[low:high]
-                if sd.any():
-                    linked &= sd[:, None] != sd[None, :]
-                found += [(nodes[low + i], nodes[low + j]) for i, j in _forest(high - low, lambda i: np.flatnonzero(linked[i, i + 1:]) + i + 1)]
+                common = Overlaps(np.concatenate([h for h, _ in parts]), np.append(0, np.cumsum(sizes)))
+
+                def linked(i, rest):
+                    both = common(i, rest)
+                    return 100 * both >= percent * (sizes[i] + sizes[rest] - both)
+                found += [(nodes[low + i], nodes[low + j]) for i, j in _forest(side[low:high], linked)]
             yield _edges(found)
     return run
 
@@ -254,4 +239,5 @@ def one_of_each(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
 
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate groups of the whole ``documents`` table: links from 85% overlap of five-word shingles."""
-    return near_duplicates(spark.read.parquet(f"{folder}/documents.parquet")).drop("mark")
+    groups = near_duplicates(spark.read.parquet(f"{folder}/documents.parquet")).drop("mark")
+    return groups.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))

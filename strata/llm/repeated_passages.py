@@ -33,8 +33,8 @@ ANCHOR = 50
 CODE, ANCHOR_WORDS = 4, 7
 #: Bytes of stretches whose suffixes are sorted at once.
 SORTED_BYTES = 2 << 20
-#: With more different stretches than this, an anchor's windows are counted one by one instead of sorted in one task.
-HOT_STRETCHES = 50_000
+#: With more bytes of different stretches than this, an anchor's windows are counted one by one instead of sorted in one task.
+HOT_BYTES = 8 << 20
 
 
 def _sliding_min(values: np.ndarray, width: int) -> np.ndarray:
@@ -119,21 +119,24 @@ def suffix_order(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]
     of the data there are only zeros.
     """
     n = len(data)
-    padded = np.concatenate([data, np.zeros(8, np.uint8)]).astype(np.uint64)
+    padded = np.concatenate([data, np.zeros(8, np.uint8)])
     key, depth = np.zeros(n, np.uint64), 8
     for k in range(8):
-        key = (key << np.uint64(8)) | padded[k: k + n]
+        key <<= np.uint64(8)
+        key |= padded[k: k + n]
     while True:
         order = np.argsort(key)
-        ordered = key[order]
+        key = key[order]
         fresh = np.ones(n, bool)
-        np.not_equal(ordered[1:], ordered[:-1], out=fresh[1:])
+        np.not_equal(key[1:], key[:-1], out=fresh[1:])
         if depth >= length:
             return order, ~fresh
-        rank = np.zeros(n + length, np.uint64)
-        rank[order] = np.cumsum(fresh, dtype=np.uint64)
+        rank = np.zeros(n + length, np.uint32)
+        rank[order] = np.cumsum(fresh, dtype=np.uint32)
         step = min(depth, length - depth)
-        key = (rank[:n] << np.uint64(32)) | rank[step: step + n]
+        key[:] = rank[:n]
+        key <<= np.uint64(32)
+        key |= rank[step: step + n]
         depth += step
 
 
@@ -241,11 +244,12 @@ def remove_repeats(docs: DataFrame, length: int = 400, keep_first: bool = True,
     found = cut_lineage(texts.mapInArrow(_stretches(length, by_words), "id long, mark long, start int, windows int, times int, anchor long, stretch long"))
 
     kinds = found.groupBy("anchor", "stretch").agg(F.sum("times").alias("copies"), F.min(F.struct("id", "mark", "start", "windows")).alias("first"))
-    kinds = cut_lineage(kinds.join(kinds.groupBy("anchor").agg(F.count("*").alias("kinds"), F.sum("copies").alias("all")).where("all > 1"), "anchor")
-                        .select("anchor", "stretch", "copies", "first", "kinds"))
+    kinds = cut_lineage(kinds.join(kinds.groupBy("anchor").agg(F.count("*").alias("kinds"), F.sum("copies").alias("all"),
+                                                                      F.sum(F.col("first.windows") + F.lit(length - 1)).alias("size")).where("all > 1"), "anchor")
+                        .select("anchor", "stretch", "copies", "first", "kinds", "size"))
 
     wanted = kinds.where("kinds > 1").select(F.col("first.mark").alias("mark"), F.struct(
-        "anchor", "stretch", "copies", "first.start", "first.windows", (F.col("kinds") > HOT_STRETCHES).alias("hot")).alias("w"))
+        "anchor", "stretch", "copies", "first.start", "first.windows", (F.col("size") > HOT_BYTES).alias("hot")).alias("w"))
     pieces = texts.join(wanted.groupBy("mark").agg(F.collect_list("w").alias("wanted")), "mark").mapInArrow(
         _cut(length, by_words), "anchor long, stretch long, copies long, id long, start int, bytes binary, hashes array<long>")
     sorted_ = (pieces.where("bytes is not null").select("anchor", "stretch", "id", "start", "bytes")

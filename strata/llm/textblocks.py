@@ -99,7 +99,7 @@ def _powers(base: int, size: int) -> np.ndarray:
         steps = np.full(max(size, BLOCK_BYTES + 1), base, np.uint64)
         steps[0] = 1
         have = np.multiply.accumulate(steps)
-        if size <= 4 * BLOCK_BYTES:
+        if size <= BLOCK_BYTES + 1:
             _POWERS[base] = have
     return have[:size]
 

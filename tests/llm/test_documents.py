@@ -81,9 +81,9 @@ def test_blocks_of_a_large_group_meet_in_pairs(docs, monkeypatch):
     assert sorted(near_duplicates.near_duplicates(docs).collect()) == expected
 
 
-@pytest.mark.parametrize("hot", [50_000, 1])
+@pytest.mark.parametrize("hot", [8 << 20, 1])
 def test_repeats_match_brute_force(docs, odd, monkeypatch, hot):
-    monkeypatch.setattr(repeated_passages, "HOT_STRETCHES", hot)
+    monkeypatch.setattr(repeated_passages, "HOT_BYTES", hot)
     size = 100
     over_and_over = ["It began" + " and so on" * 90 + " until the end.", "and so on " * 40]
     docs = docs.union(docs.sparkSession.createDataFrame([(k, t, *[None] * 6) for k, t in enumerate(over_and_over)], SCHEMA))
