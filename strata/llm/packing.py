@@ -10,6 +10,7 @@ starts still within reach, so that each possible cut is looked at once.
 from __future__ import annotations
 
 import os
+import re
 from collections import deque
 from collections.abc import Iterator
 
@@ -28,8 +29,10 @@ SENTENCE_CUT, WORD_CUT = 6, 24
 LONG_SENTENCE = 96
 #: Word forms a worker remembers; it then starts afresh.
 REMEMBERED = 1_000_000
-#: Word forms tokenized in one call.
-FORMS_AT_ONCE = 10_000
+#: Word forms tokenized in one call, and those joined into one text.
+FORMS_AT_ONCE, FORMS_PER_TEXT = 10_000, 200
+#: Forms of letters only, ASCII or Latin-1: the tokenizer never splits them before it merges, so each ends with an end-of-word token.
+PLAIN = re.compile(rb"(?:[a-z]|\xc3[\x80-\x96\x98-\xb6\xb8-\xbf])+")
 
 _MARKS = np.zeros(256, bool)
 _MARKS[list(b".,;:!?#$%&*")] = True
@@ -46,6 +49,9 @@ class WordTokenizer:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
         self._tokenizer = Tokenizer.from_file(path)
+        vocabulary = self._tokenizer.get_vocab(with_added_tokens=True)
+        self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self._ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
         self._forget()
 
     def _forget(self) -> None:
@@ -53,21 +59,38 @@ class WordTokenizer:
         self._keys, self._begins, self._sizes = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int32)
         self._ids, self._filled = np.zeros(1 << 16, np.int32), 0
 
+    def _encode(self, forms: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of some forms one after the other, and how many each has."""
+        texts = [form.decode("utf-8", "replace") for form in forms]
+        encoded = [e.ids for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        return np.array([i for e in encoded for i in e], np.int32), np.array([len(e) for e in encoded], np.int32)
+
+    def _encode_plain(self, forms: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The same for plain forms, many at a time."""
+        texts = [b" ".join(forms[k: k + FORMS_PER_TEXT]).decode() for k in range(0, len(forms), FORMS_PER_TEXT)]
+        ids = np.array([i for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False) for i in e.ids], np.int32)
+        ends = np.flatnonzero(self._ends_word[ids]) + 1
+        return (ids, np.diff(ends, prepend=0).astype(np.int32)) if len(ends) == len(forms) else self._encode(forms)
+
     def _learn(self, keys: np.ndarray, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> None:
-        sizes = np.zeros(len(keys), np.int32)
+        sizes, begins = np.zeros(len(keys), np.int32), np.zeros(len(keys), np.int64)
         filled = self._filled
         for low in range(0, len(keys), FORMS_AT_ONCE):
             part = slice(low, low + FORMS_AT_ONCE)
-            forms = [data[s:e].tobytes().decode("utf-8", "replace") for s, e in zip(starts[part].tolist(), ends[part].tolist())]
-            encoded = [e.ids for e in self._tokenizer.encode_batch(forms, add_special_tokens=False)]
-            sizes[part] = [len(e) for e in encoded]
-            last = filled + int(sizes[part].sum())
-            while len(self._ids) < last:
-                self._ids = np.concatenate([self._ids, np.zeros_like(self._ids)])
-            self._ids[filled:last] = [i for e in encoded for i in e]
-            filled = last
+            forms = [data[s:e].tobytes() for s, e in zip(starts[part].tolist(), ends[part].tolist())]
+            plain = np.array([PLAIN.fullmatch(form) is not None for form in forms])
+            for chosen, encode in ((plain, self._encode_plain), (~plain, self._encode)):
+                at = np.flatnonzero(chosen)
+                ids, own = encode([forms[k] for k in at.tolist()])
+                last = filled + len(ids)
+                while len(self._ids) < last:
+                    self._ids = np.concatenate([self._ids, np.zeros_like(self._ids)])
+                self._ids[filled:last] = ids
+                sizes[low + at] = own
+                begins[low + at] = filled + np.cumsum(own) - own
+                filled = last
         at = np.searchsorted(self._keys, keys)
-        self._begins = np.insert(self._begins, at, self._filled + np.cumsum(sizes) - sizes)
+        self._begins = np.insert(self._begins, at, begins)
         self._sizes = np.insert(self._sizes, at, sizes)
         self._keys = np.insert(self._keys, at, keys)
         self._filled = filled
