@@ -3,8 +3,8 @@
 All texts are read by the same random walk: at each step, shared random bits tell for
 the character at hand whether to move on to the next one or to read it again. After an edit, two
 walks soon fall into step again, so the number of steps at which they read different
-characters follows the edit distance. A fingerprint samples what the walk reads at
-shared steps, ever farther apart, so that texts of any length have comparable ones.
+characters follows the edit distance. A fingerprint samples what the walk reads at evenly spaced
+steps. The space doubles with the length of the text, so every second sample of a shorter text meets one of a longer text.
 """
 
 from __future__ import annotations
@@ -14,73 +14,84 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm.groups import whole_groups
+from strata.llm.groups import in_block_pairs, spanning_edges, whole_groups
 from strata.llm.textblocks import mix
+from strata.session import cut_lineage
 
 #: Steps whose random bits are all different; then they repeat.
 PERIOD = 4096
-#: Each sampled step is this much farther than the one before.
-SPREAD = 1.04
+#: A text of which the walk would be sampled more often than this has its samples twice as far apart.
+MOST_SAMPLES = 256
 #: Characters that walk side by side.
 CHARACTERS = 4_000_000
-#: Digits in a band, and how many bands a fingerprint's last octaves give.
-BAND_DIGITS, BANDS = 6, 12
+#: Bands come from stretches of so many samples, shorter ones in texts with all steps sampled; each takes so many of its digits.
+STRETCH, SHORT_STRETCH, BAND_DIGITS = 64, 16, 6
+#: Fingerprints of a band that are compared within one task.
+PRINTS_PER_BLOCK = 4096
 
+#: Which samples of a stretch its bands take.
+_PICKS = {size: [np.sort(np.random.default_rng(k).permutation(size)[:BAND_DIGITS]) for k in range(2)] for size in (STRETCH, SHORT_STRETCH)}
 _MOVES = (mix(np.arange(PERIOD * 256, dtype=np.uint64)) & np.uint64(1)).astype(np.int64).reshape(PERIOD, 256)
 _DIGITS = np.frombuffer(b"0123456789abcdef", np.uint8)
 
 
-def _samples(last: int) -> np.ndarray:
-    steps, at = [], 0.0
-    while at <= last:
-        steps.append(int(at))
-        at = max(at + 1, at * SPREAD)
-    return np.array(steps)
+def spacing(length: int) -> int:
+    """The binary logarithm of the steps between samples of a text with so many characters, of which each takes two steps on average."""
+    return max(0, (2 * length // MOST_SAMPLES).bit_length())
 
 
 def fingerprints(texts: list[np.ndarray]) -> list[str]:
-    """A string of hexadecimal digits for each text, given as code points: one for each sampled step until its end."""
-    out: list[str] = []
+    """For each text, given as code points, two hexadecimal digits for its spacing and one for each sampled step until its end."""
+    out: list[str] = [""] * len(texts)
     order = sorted(range(len(texts)), key=lambda k: len(texts[k]))
-    place = np.empty(len(texts), int)
-    place[order] = range(len(texts))
-    while len(out) < len(order):
-        size, part = 0, []
-        while len(out) + len(part) < len(order) and (not part or size + len(texts[order[len(out) + len(part)]]) <= CHARACTERS):
-            part.append(texts[order[len(out) + len(part)]])
-            size += len(part[-1])
-        out += _walk(part)
-    return [out[k] for k in place]
-
-
-def _walk(texts: list[np.ndarray]) -> list[str]:
+    while order:
+        space, size, count = spacing(len(texts[order[0]])), 0, 0
+        while count < len(order) and spacing(len(texts[order[count]])) == space and (not count or size + len(texts[order[count]]) <= CHARACTERS):
+            size += len(texts[order[count]])
+            count += 1
+        for k, digits in zip(order[:count], _walk([texts[k] for k in order[:count]], space)):
+            out[k] = f"{space:02x}{digits}"
+        order = order[count:]
+    return out
+
+
+def _walk(texts: list[np.ndarray], space: int) -> list[str]:
     ends = np.cumsum([len(t) for t in texts])
-    steps = _samples(2 * PERIOD + 4 * len(texts[-1]))
     # A walk that is over may run on until the next sample, so there is room for it at the end.
-    codes = np.concatenate([*texts, np.zeros(PERIOD + len(texts[-1]), np.uint32)]).astype(np.uint32) * np.uint32(0x9E3779B1) >> np.uint32(24)
+    codes = np.concatenate([*texts, np.zeros((1 << space) + 1, np.uint32)]).astype(np.uint32) * np.uint32(0x9E3779B1) >> np.uint32(24)
     codes = codes.astype(np.uint8)
     at, alive = np.append(0, ends[:-1]), np.arange(len(texts))
-    table, sizes = np.zeros((len(texts), len(steps)), np.uint8), np.zeros(len(texts), int)
-    for k, step in enumerate(steps.tolist()):
+    samples, sizes, step = [], np.zeros(len(texts), int), 0
+    while True:
         on = at < ends
         alive, at, ends = alive[on], at[on], ends[on]
         if not len(alive):
             break
-        table[alive, k] = _DIGITS[codes[at] & 15]
-        sizes[alive] = k + 1
-        for j in range(step, int(steps[k + 1]) if k + 1 < len(steps) else step):
-            at += _MOVES[j % PERIOD][codes[at]]
+        column = np.zeros(len(texts), np.uint8)
+        column[alive] = _DIGITS[codes[at] & 15]
+        samples.append(column)
+        sizes[alive] = len(samples)
+        for step in range(step, step + (1 << space)):
+            at += _MOVES[step % PERIOD][codes[at]]
+        step += 1
+    table = np.stack(samples, 1) if samples else np.zeros((len(texts), 0), np.uint8)
     return [row[:n].tobytes().decode() for row, n in zip(table, sizes.tolist())]
 
 
+def _digits(prints: str, space: int) -> np.ndarray:
+    """The samples of a fingerprint that a text with wider spacing has as well."""
+    return np.frombuffer(prints.encode(), np.uint8)[2:][:: 1 << (space - int(prints[:2], 16))]
+
+
 def likeness(a: str, b: str) -> float:
-    """Share of sampled steps at which two fingerprints agree; 1 for two empty ones."""
-    most = max(len(a), len(b))
-    x, y = np.frombuffer(a.encode(), np.uint8), np.frombuffer(b.encode(), np.uint8)
-    least = min(len(a), len(b))
+    """Share of the steps sampled in both texts at which they agree, of those of the longer one; 1 for two empty texts."""
+    space = max(int(a[:2], 16), int(b[:2], 16))
+    x, y = _digits(a, space), _digits(b, space)
+    least, most = sorted((len(x), len(y)))
     return float((x[:least] == y[:least]).sum() / most) if most else 1.0
 
 
@@ -134,21 +145,54 @@ def compare_with_edits(docs: DataFrame, id_column: str = "doc_id", text_column:
             .withColumnRenamed("id", id_column))
 
 
+def _band_keys(prints: str) -> list[int]:
+    """Hashes of digits from all along a fingerprint, at its own spacing and at the next, where slightly longer texts have theirs."""
+    own, keys = int(prints[:2], 16), []
+    for space in (own, own + 1):
+        digits, size = _digits(prints, space), STRETCH if space else SHORT_STRETCH
+        if len(digits) < size:
+            keys += [xxhash.xxh3_64_intdigest(digits.tobytes(), 0)] * (space == 0)
+        for at in range(0, len(digits) - size + 1, size // 4):
+            keys += [xxhash.xxh3_64_intdigest(digits[at + picks].tobytes(), (space << 32) + 2 * at + k + 1) for k, picks in enumerate(_PICKS[size])]
+    return [key - (1 << 63) for key in keys]
+
+
+def _bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        keys = [_band_keys(p) for p in batch.column("print").to_pylist()]
+        yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(keys, pa.list_(pa.int64()))], names=[*batch.schema.names, "keys"])
+
+
+def _links(least: float):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table, bounds in whole_groups(batches, "pair"):
+            ids, prints, side = table.column("id").to_numpy(), table.column("print").to_pylist(), table.column("side").to_numpy()
+            found = []
+            for low, high in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
+                near = lambda i, rest: np.array([likeness(prints[low + i], prints[low + j]) >= least for j in rest.tolist()])
+                found += [(ids[low + i], ids[low + j], likeness(prints[low + i], prints[low + j])) for i, j in spanning_edges(side[low:high], near)]
+            a, b, alike = zip(*found) if found else ((), (), ())
+            yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64()), pa.array(alike, pa.float64())], names=["a", "b", "likeness"])
+    return run
+
+
 def close_texts(prints: DataFrame, least: float = 0.8, id_column: str = "doc_id") -> DataFrame:
-    """Link texts with similar fingerprints (column ``fingerprint``) to the one with the smallest id that shares a band.
+    """Link texts whose fingerprints (column ``fingerprint``) are at least so much alike: ``a``, ``b`` and ``likeness``.
 
-    Bands are groups of digits from the same sampled steps. Each text is checked against one other for
-    each band, so the work stays in proportion to the texts. Returns ``a``, ``b`` (the smaller id) and ``likeness``.
+    All members of a band are compared, large bands in blocks. As a group of copies needn't be linked
+    in all pairs, links are left out where others already connect both texts. Texts with equal fingerprints are
+    linked to the one of them with the smallest id. Rows without an id or a fingerprint take no part.
     """
-    size = F.length("fingerprint")
-    bands = F.transform(F.sequence(F.lit(0), F.least(F.lit(BANDS), F.greatest(size / BAND_DIGITS, F.lit(1)).cast("int")) - 1), lambda k: F.struct(
-        k.alias("band"), F.substring("fingerprint", 1 + k * BAND_DIGITS, F.lit(BAND_DIGITS)).alias("digits")))
-    keys = prints.select(F.col(id_column).alias("a"), F.col("fingerprint").alias("x"), F.inline(bands))
-    heads = keys.groupBy("band", "digits").agg(F.min(F.struct(F.col("a").alias("b"), F.col("x").alias("y"))).alias("head")).select("band", "digits", "head.*")
-    pairs = keys.join(heads, ["band", "digits"]).where("a <> b").select("a", "b", "x", "y").distinct()
-    same = F.aggregate(F.sequence(F.lit(1), F.greatest(F.least(F.length("x"), F.length("y")), F.lit(1))), F.lit(0),
-                       lambda n, k: n + (F.substring(F.col("x"), k, F.lit(1)) == F.substring(F.col("y"), k, F.lit(1))).cast("int"))
-    return pairs.withColumn("likeness", same / F.greatest(F.length("x"), F.length("y"), F.lit(1))).where(F.col("likeness") >= least).select("a", "b", "likeness")
+    prints = prints.select(F.col(id_column).cast("long").alias("id"), F.col("fingerprint").alias("print")).dropna()
+    kinds = cut_lineage(prints.groupBy("print").agg(F.min("id").alias("id")).select("id", "print").mapInArrow(_bands, "id long, print string, keys array<long>"))
+    equal = prints.join(kinds.select("print", F.col("id").alias("first")), "print").where("id <> first").select(
+        F.col("first").alias("a"), F.col("id").alias("b"), F.lit(1.0).alias("likeness"))
+    keys = kinds.select("id", F.explode(F.array_distinct("keys")).alias("key"))
+    shared = keys.groupBy("key").agg(F.count("*").alias("members")).where("members > 1")
+    dealt = in_block_pairs(keys.join(shared, "key"), "key", "id", F.ceil(F.col("members") / PRINTS_PER_BLOCK)).select("pair", "side", "id")
+    links = (dealt.join(kinds.select("id", "print"), "id").repartition("pair").sortWithinPartitions("pair")
+             .mapInArrow(_links(least), "a long, b long, likeness double"))
+    return links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), "likeness").union(equal).distinct()
 
 
 def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,15 +1,14 @@
-"""Grouping helpers: whole groups from sorted batches, bounded blocks of large groups, connected components."""
+"""Grouping helpers: whole groups from sorted batches, bounded blocks of large groups, and links that span them."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strata.session import cut_lineage
 
 
 def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[tuple[pa.Table, np.ndarray]]:
@@ -52,25 +51,21 @@ def in_block_pairs(df: DataFrame, group: str, member: str, blocks: Column) -> Da
             .drop("_blocks", "_own", "_other"))
 
 
-def components(edges: DataFrame) -> DataFrame:
-    """Connected components of the edges (``a``, ``b``, both long): ``node`` and its component's smallest node, ``root``.
+def spanning_edges(side: np.ndarray, matches: Callable[[int, np.ndarray], np.ndarray]) -> list[tuple[int, int]]:
+    """Spanning edges of the graph in which ``matches(i, rest)`` tells which of the members ``rest`` are neighbours of i.
 
-    Every round hangs each node on the smallest neighbour in sight, first for
-    its larger and then for its smaller neighbours, until only stars are left.
-    The number of rounds grows with the logarithm of the longest chain.
+    Members found once are not compared again, so a large group of copies costs
+    little more than comparing all of them with the first. If there are two sides, only members of different ones are compared.
     """
-    links = cut_lineage(edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
-    seen = None
-    while True:
-        both = links.union(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m"))
-        large = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
-        least = large.groupBy("a").agg(F.min("b").alias("m"))
-        small = large.join(least, "a").select(F.explode(F.array(
-            F.struct("a", F.col("m").alias("b")), F.struct(F.col("b").alias("a"), F.col("m").alias("b")))).alias("e"))
-        links = cut_lineage(small.select("e.a", "e.b").where("a <> b").distinct())
-        now = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if now == seen:
-            break
-        seen = now
-    return links.select(F.col("a").alias("node"), F.col("b").alias("root"))
+    crossed, rest, edges = side.any(), np.arange(len(side)), []
+    while len(rest):
+        reached, rest = [int(rest[0])], rest[1:]
+        while reached and len(rest):
+            i = reached.pop()
+            fits = side[rest] != side[i] if crossed else np.ones(len(rest), bool)
+            if fits.any():
+                fits[fits] = matches(i, rest[fits])
+                edges += [(i, j) for j in rest[fits].tolist()]
+                reached += rest[fits].tolist()
+                rest = rest[~fits]
+    return edges

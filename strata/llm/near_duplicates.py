@@ -19,9 +19,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm.groups import components, in_block_pairs, whole_groups
+from strata.llm.groups import in_block_pairs, spanning_edges, whole_groups
 from strata.llm.shingles import SHINGLE_WORDS, shingle_blocks
 from strata.llm.textblocks import mix
+from strata.operators.components import components
 from strata.session import cut_lineage
 
 #: Registers of a sketch for a threshold of ``PERCENT``, those of a band, and the most for any threshold.
@@ -105,26 +106,6 @@ def plausible(one: np.ndarray, others: np.ndarray, size: float, sizes: np.ndarra
     return (top >= threshold - 1e-9) & (best - at <= RULED_OUT)
 
 
-def _forest(side: np.ndarray, matches) -> list[tuple[int, int]]:
-    """Spanning edges of the graph in which ``matches(i, rest)`` tells which of the members ``rest`` are neighbours of i.
-
-    Members found once are not compared again, so a large group of copies costs
-    little more than comparing all of them with the first. If there are two sides, only members of different ones are compared.
-    """
-    crossed, rest, edges = side.any(), np.arange(len(side)), []
-    while len(rest):
-        reached, rest = [int(rest[0])], rest[1:]
-        while reached and len(rest):
-            i = reached.pop()
-            fits = side[rest] != side[i] if crossed else np.ones(len(rest), bool)
-            if fits.any():
-                fits[fits] = matches(i, rest[fits])
-                edges += [(i, j) for j in rest[fits].tolist()]
-                reached += rest[fits].tolist()
-                rest = rest[~fits]
-    return edges
-
-
 def _edges(found: list[tuple[int, int]]) -> pa.RecordBatch:
     a, b = zip(*found) if found else ((), ())
     return pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], names=["a", "b"])
@@ -139,7 +120,7 @@ def _candidates(threshold: float, count: int):
             found = []
             for low, high in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
                 s, n = sketches[low:high], sizes[low:high]
-                pairs = _forest(side[low:high], lambda i, rest: plausible(s[i], s[rest], n[i], n[rest], threshold))
+                pairs = spanning_edges(side[low:high], lambda i, rest: plausible(s[i], s[rest], n[i], n[rest], threshold))
                 found += [(nodes[low + i], nodes[low + j]) for i, j in pairs]
             yield _edges(found)
     return run
@@ -181,7 +162,7 @@ def _links(words: int, percent: int):
                 def linked(i, rest):
                     both = common(i, rest)
                     return 100 * both >= percent * (sizes[i] + sizes[rest] - both)
-                found += [(nodes[low + i], nodes[low + j]) for i, j in _forest(side[low:high], linked)]
+                found += [(nodes[low + i], nodes[low + j]) for i, j in spanning_edges(side[low:high], linked)]
             yield _edges(found)
     return run
 

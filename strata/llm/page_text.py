@@ -28,9 +28,12 @@ LEAST_PAGES, LEAST_ENTROPY = 8, 0.35
 #: Cut texts, and the nodes they are at, travel to all tasks if there are at most so many (of 8 bytes each), and by a join otherwise.
 MOST_BROADCAST = 100_000
 
-_TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>|<[!?/][^>]*>""", re.S)
+_TAG = re.compile(r"<!--|<(/?)([a-zA-Z][^\s/>]*)|<[!?/]")
+_QUOTED = re.compile(r"""[^>"']*""")
 _NAMES = re.compile(r"""(?:^|\s)(class|id|role|hidden|aria-hidden|style)\b(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?""", re.I)
 _SKIPPED = {"script", "style", "noscript", "template", "textarea", "title", "select", "button", "svg", "math", "iframe", "object", "audio", "video", "canvas"}
+#: Of these, the ones that end with the page if nothing ends them, and those that can't hold one of their own kind.
+_RAW, _FLAT = {"script", "style", "textarea"}, {"button", "select", "iframe", "object", "audio", "video", "canvas"}
 _CONTAINERS = {"article", "main", "section", "div", "nav", "header", "footer", "aside", "form", "ul", "ol", "dl", "table", "blockquote", "figure", "details", "dialog", "fieldset", "menu"}
 _BREAKS = _CONTAINERS | {"p", "h1", "h2", "h3", "h4", "h5", "h6", "li", "dt", "dd", "tr", "td", "th", "br", "hr", "pre", "address", "figcaption", "summary", "body", "caption"}
 _BOILERPLATE = {"nav", "footer", "aside", "form", "dialog", "menu", "fieldset"}
@@ -44,6 +47,8 @@ _OTHER_TEXTS = set("""ad ads advert advertisement adverts banner sponsor sponsor
 recommended recommendations comment comments respond reply replies disqus widget complementary contentinfo""".split())
 #: Parts of names that only say where a container is, as in "site-footer".
 _PLACES = {"site", "page", "main"}
+#: Containers nested deeper than this count as part of the one around them, as in browsers.
+DEEPEST = 512
 _OPEN, _UNLESS_ARTICLE, _SHUT = range(3)
 
 
@@ -71,6 +76,46 @@ def _cut(name: str, attributes: str, in_article: bool) -> tuple[int, str]:
     return (_SHUT if purposes & _OTHER_TEXTS else _UNLESS_ARTICLE) if purposes else _OPEN, f"{name}.{found.get('class', '')}"
 
 
+class Tags:
+    """The tags of a page in order, each character being looked at a few times at most, however malformed the page is."""
+
+    def __init__(self, page: str):
+        self.page, self.quotes, self.endless = page, True, set()
+
+    def _end(self, at: int) -> int:
+        """Where the tag that goes on at ``at`` ends: at the first ``>`` outside quotes, unless a quote is never closed."""
+        page, start = self.page, at
+        while self.quotes:
+            at = _QUOTED.match(page, at).end()
+            if at == len(page):
+                self.quotes = False
+            elif page[at] == ">":
+                return at
+            elif (closing := page.find(page[at], at + 1)) < 0:
+                self.quotes = False
+            else:
+                at = closing + 1
+        return page.find(">", start)
+
+    def next(self, at: int) -> tuple[int, int, str, bool, str] | None:
+        """Start and end of the next tag, its name (empty for comments and the like), whether it is an end tag, and its attributes."""
+        if not (tag := _TAG.search(self.page, at)):
+            return None
+        if tag[0] == "<!--":
+            end = self.page.find("-->", tag.end())
+            return tag.start(), end + 3 if end >= 0 else len(self.page), "", False, ""
+        end = self._end(tag.end()) if tag[2] else self.page.find(">", tag.end())
+        return (tag.start(), end + 1, (tag[2] or "").lower(), bool(tag[1]), self.page[tag.end(): end]) if end >= 0 else None
+
+    def skip(self, name: str, at: int) -> int:
+        """Where the element that begins before ``at`` is over. One that nothing ends holds nothing, except for scripts and the like."""
+        if name not in self.endless:
+            if over := re.compile(rf"<(/?){name}(?=[\s/>])[^>]*>" if name in _FLAT else rf"<(/){name}(?=[\s/>])[^>]*>", re.I).search(self.page, at):
+                return over.end() if over[1] else at
+            self.endless.add(name)
+        return len(self.page) if name in _RAW else at
+
+
 def page_blocks(page: str) -> list[tuple[str, str, bool]]:
     """The blocks of text outside boilerplate, in page order: path of containers, text, and whether it is in an article.
 
@@ -87,27 +132,27 @@ def page_blocks(page: str) -> list[tuple[str, str, bool]]:
                 blocks.append((top[1], text, top[3], top[2]))
             words.clear()
 
-    at, end = 0, len(page)
+    at, end, tags, deeper = 0, len(page), Tags(page), 0
     while at < end:
-        tag = _TAG.search(page, at)
-        if (piece := page[at: tag.start() if tag else end]):
+        tag = tags.next(at)
+        if (piece := page[at: tag[0] if tag else end]):
             words.append(piece)
         if not tag:
             break
-        at = tag.end()
-        if not (name := tag[2]):
+        _, at, name, closes, attributes = tag
+        if not name:
             continue
-        name = name.lower()
         if name in _SKIPPED:
-            if not tag[1] and not tag[3].endswith("/"):
-                over = re.compile(rf"</{name}\b[^>]*>", re.I).search(page, at)
-                at = over.end() if over else end
+            if not closes and not attributes.endswith("/"):
+                at = tags.skip(name, at)
             continue
         if name in _BREAKS:
             close()
         if name in _CONTAINERS:
-            if not tag[1]:
-                cut, style = _cut(name, tag[3], top[3])
+            if deeper or not closes and len(stack) == DEEPEST:
+                deeper += -1 if closes else 1
+            elif not closes:
+                cut, style = _cut(name, attributes, top[3])
                 own = name == "main" or name == "article" and top[0] != "article" and all(s[0] != "article" for s in stack)
                 if own:
                     (last_resort if shut.intersection(top[2]) else holders).update(top[2])

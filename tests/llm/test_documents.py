@@ -201,12 +201,53 @@ def test_fingerprints_follow_edits(docs, odd):
             assert r.near_edited > r.near_next
     assert len({r.fingerprint for r in got if text[r.doc_id] == text[83]}) == 1
     assert edit_fingerprints.compare_with_edits(odd).count() == odd.count()
-    pairs = {(r.a, r.b) for r in edit_fingerprints.close_texts(spark_frame(docs, got)).collect()}
-    assert (94, 83) in pairs  # the same text
 
 
-def spark_frame(docs, rows):
-    return docs.sparkSession.createDataFrame([(r.doc_id, r.fingerprint) for r in rows], "doc_id long, fingerprint string")
+def points(text):
+    return np.frombuffer(text.encode("utf-32-le"), np.uint32)
+
+
+@pytest.mark.parametrize("length", [700, 3_000, 20_000])
+def test_likeness_falls_with_edits_wherever_they_are(length):
+    found = {}
+    for seed in range(12):  # after an edit, walks meet again sooner or later, so single texts tell little
+        draw = random.Random(seed)
+        make = lambda n: "".join(draw.choice("abcdefghij klmnop") for _ in range(n))
+        text, part = make(length), length // 20
+        variants = {at: text[:at] + make(part) + text[at + part:] for at in (0, length // 2, length - part)}
+        variants |= {"letter": text[:length // 3] + "x" + text[length // 3:], "fifth": text[:-length // 5] + make(length // 5),
+                     "half": text[: length // 2] + make(length // 2), "other": make(length)}
+        plain, *changed = edit_fingerprints.fingerprints([points(t) for t in (text, *variants.values())])
+        assert edit_fingerprints.likeness(plain, plain) == 1
+        for name, edited in zip(variants, changed):
+            found.setdefault(name, []).append(edit_fingerprints.likeness(plain, edited))
+    mean = {name: np.mean(x) for name, x in found.items()}
+    assert mean["letter"] > 0.9 and abs(mean["fifth"] - 0.8) < 0.06 and abs(mean["half"] - 0.5) < 0.12 and mean["other"] < 0.2
+    assert min(mean[0], mean[length // 2], mean[length - part]) > mean["half"]
+
+
+def test_close_texts_are_found_as_by_brute_force(spark, monkeypatch):
+    draw = random.Random(4)
+    make = lambda n: "".join(draw.choice("abcdefghij klmnop") for _ in range(n))
+    opening, texts = make(400), []
+    for n in (90, 300, 900, 2_060, 4_000):
+        for _ in range(6):
+            base = opening[: n // 4] + make(n)
+            texts += [base, base]
+            for share in (0.02, 0.05, 0.1):
+                at = draw.randrange(n)
+                texts.append(base[:at] + make(int(n * share)) + base[at + int(n * share * draw.choice((0.8, 1, 1.1))):])
+    prints = edit_fingerprints.fingerprints([points(t) for t in texts])
+    want = {(i, j) for i in range(len(prints)) for j in range(i) if edit_fingerprints.likeness(prints[i], prints[j]) >= 0.8}
+    monkeypatch.setattr(edit_fingerprints, "PRINTS_PER_BLOCK", 3)
+    rows = [*enumerate(prints), (None, prints[0]), (900, None)]
+    links = edit_fingerprints.close_texts(spark.createDataFrame(rows, "doc_id long, fingerprint string")).collect()
+    assert all(r.likeness >= 0.8 for r in links)
+    root = list(range(len(prints)))
+    for _ in links:
+        for r in links:
+            root[r.a] = root[r.b] = min(root[r.a], root[r.b])
+    assert sum(root[i] == root[j] for i, j in want) >= 0.9 * len(want)
 
 
 def test_statistics_and_outliers(spark):

@@ -1,5 +1,7 @@
 """Page text and URL rules on small pages, made up for the tests."""
 
+import time
+
 import pytest
 
 from strata.llm import page_text, url_rules
@@ -64,3 +66,16 @@ def test_cascade_is_exact(spark):
     wrong = keys.where(member(keys.key) != (keys.key.cast("int") % 3 == 0))
     assert wrong.count() == 0
     assert keys.where(url_rules.cascade(keys.limit(0), keys)(keys.key)).count() == 0
+
+
+def test_malformed_pages_take_little_time_and_keep_their_text():
+    # Broken markup, made up for the test, of about a megabyte each.
+    pages = ["<a " * 300_000, '<a href="' * 100_000 + ">", "<div><button>" * 80_000, "<a 'x" * 200_000, "<select><p>x" * 90_000, "<" * 1_000_000]
+    begin = time.process_time()
+    for page in pages:
+        page_text.page_blocks(page)
+    assert time.process_time() - begin < 30
+    text = lambda page: " ".join(t for _, t, _ in page_text.page_blocks(page))
+    assert text("<div>a<button>b</div><p>c<iframe src=x>d<p>e<script>f") == "ab cd e"
+    assert text("<div>a<button>b</button>c<!-- > d") == "ac"
+    assert text('<p title="a > b">c<p title="d>e<p>f') == "c e f"
