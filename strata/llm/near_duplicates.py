@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from strata.llm.groups import in_block_pairs, spanning_edges, whole_groups
 from strata.llm.shingles import SHINGLE_WORDS, shingle_blocks
-from strata.llm.textblocks import mix
+from strata.llm.textblocks import gives_back, mix
 from strata.operators.components import components
 from strata.session import cut_lineage
 
@@ -180,7 +180,7 @@ def near_duplicates(docs: DataFrame, percent: int = 85, words: int = SHINGLE_WOR
     """
     count = registers_for(percent)
     texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text")).withColumn("mark", F.xxhash64("id", "text"))
-    rows = cut_lineage(texts.mapInArrow(_sketch(words, count), "id long, mark long, n_shingles long, set_a long, set_b long, sketch binary, bands array<long>")
+    rows = cut_lineage(texts.mapInArrow(gives_back(_sketch(words, count)), "id long, mark long, n_shingles long, set_a long, set_b long, sketch binary, bands array<long>")
                        .withColumn("node", F.monotonically_increasing_id()))
     first = F.struct(F.col("id").isNull().alias("no_id"), "id", "node")
     sets = cut_lineage(rows.where("n_shingles > 0").groupBy("set_a", "set_b", "n_shingles").agg(
@@ -192,14 +192,14 @@ def near_duplicates(docs: DataFrame, percent: int = 85, words: int = SHINGLE_WOR
     members = keys.join(shared, "key").join(sets.select("node", "n_shingles", "sketch"), "node")
     members = in_block_pairs(members, "key", "node", F.ceil(F.col("members") / SKETCHES_PER_BLOCK))
     candidates = (members.select("pair", "side", "node", "n_shingles", "sketch").repartition("pair").sortWithinPartitions("pair")
-                  .mapInArrow(_candidates(percent / 100, count), "a long, b long"))
+                  .mapInArrow(gives_back(_candidates(percent / 100, count)), "a long, b long"))
     clusters = components(candidates)
 
     clusters = clusters.union(clusters.select(F.col("root").alias("node"), "root").distinct()).join(sets.select("node", "mark", "n_shingles"), "node")
     clusters = clusters.join(clusters.groupBy("root").agg(F.sum("n_shingles").alias("shingles"), F.count("*").alias("members")), "root")
     blocks = F.ceil(F.greatest(F.col("shingles") / SHINGLES_PER_BLOCK, F.col("members") / SKETCHES_PER_BLOCK))
     wanted = in_block_pairs(clusters, "root", "node", blocks).select("pair", "side", "node", "mark")
-    links = wanted.join(texts, "mark").select("pair", "side", "node", "text").repartition("pair").sortWithinPartitions("pair").mapInArrow(_links(words, percent), "a long, b long")
+    links = wanted.join(texts, "mark").select("pair", "side", "node", "text").repartition("pair").sortWithinPartitions("pair").mapInArrow(gives_back(_links(words, percent)), "a long, b long")
     groups = components(links)
 
     sets = sets.select("set_a", "set_b", "first", "node").join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))

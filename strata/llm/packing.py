@@ -20,7 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm.textblocks import SpanHash, lower_ascii, text_blocks, word_bounds
+from strata.llm.textblocks import SpanHash, gives_back, lower_ascii, text_blocks, word_bounds
 
 WINDOW, END = 4096, 2
 #: What a cut costs, in tokens of padding: at the end of a sentence, and of any other word.
@@ -46,14 +46,23 @@ class WordTokenizer:
     """A tokenizer whose vocabulary never crosses white space, run once for each distinct word form."""
 
     def __init__(self, path: str):
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        from tokenizers import Tokenizer
-        self._tokenizer = Tokenizer.from_file(path)
-        vocabulary = self._tokenizer.get_vocab(with_added_tokens=True)
+        self._path, self._tokenizer = path, None
+        vocabulary = self._loaded().get_vocab(with_added_tokens=True)
         self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
         self._ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
         self._forget()
 
+    def _loaded(self):
+        if self._tokenizer is None:
+            os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+            from tokenizers import Tokenizer
+            self._tokenizer = Tokenizer.from_file(self._path)
+        return self._tokenizer
+
+    def rest(self) -> None:
+        """Keep what is known of word forms, but not the tokenizer itself until the next unknown one."""
+        self._tokenizer = None
+
     def _forget(self) -> None:
         #: Hashes of the known forms in order, and for each where its ids begin in ``_ids`` and how many there are.
         self._keys, self._begins, self._sizes = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int32)
@@ -62,13 +71,13 @@ class WordTokenizer:
     def _encode(self, forms: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of some forms one after the other, and how many each has."""
         texts = [form.decode("utf-8", "replace") for form in forms]
-        encoded = [e.ids for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        encoded = [e.ids for e in self._loaded().encode_batch_fast(texts, add_special_tokens=False)]
         return np.array([i for e in encoded for i in e], np.int32), np.array([len(e) for e in encoded], np.int32)
 
     def _encode_plain(self, forms: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """The same for plain forms, many at a time."""
         texts = [b" ".join(forms[k: k + FORMS_PER_TEXT]).decode() for k in range(0, len(forms), FORMS_PER_TEXT)]
-        ids = np.array([i for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False) for i in e.ids], np.int32)
+        ids = np.array([i for e in self._loaded().encode_batch_fast(texts, add_special_tokens=False) for i in e.ids], np.int32)
         ends = np.flatnonzero(self._ends_word[ids]) + 1
         return (ids, np.diff(ends, prepend=0).astype(np.int32)) if len(ends) == len(forms) else self._encode(forms)
 
@@ -222,6 +231,7 @@ def _pack(path: str, window: int, end: int):
             # What remains would be padded most. Powers of two need no padding.
             sizes = [1 << k for k in range(len(held).bit_length() - 1, -1, -1) if len(held) >> k & 1]
             yield pieces(held, rest, np.cumsum(sizes))
+        tokenizer.rest()
     return run
 
 
@@ -237,7 +247,7 @@ def pack(docs: DataFrame, tokenizer_path: str, window: int = WINDOW, end: int =
     ``tokenizer_path`` must be readable on every executor.
     """
     rows = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
-    return rows.mapInArrow(_pack(tokenizer_path, window, end),
+    return rows.mapInArrow(gives_back(_pack(tokenizer_path, window, end)),
                            "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
                            ).withColumnRenamed("doc_id", id_column)
 

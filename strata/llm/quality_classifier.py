@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm.textblocks import SpanHash, mix, text_blocks, word_bounds
+from strata.llm.textblocks import SpanHash, gives_back, mix, text_blocks, word_bounds
 from strata.llm.totals import vector_total
 
 BUCKETS = 1 << 17
@@ -106,7 +106,7 @@ def resample(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text
     ratio -= np.clip(ratio, -WEAK, WEAK)
     marks = np.minimum(_log_ratio(wanted, wanted + unwanted, MARK_PRIOR) + 1, 0)
 
-    scored = docs.mapInArrow(_score(ratio, marks, text_column), docs.withColumn("_importance", F.lit(0.0)).schema).withColumnRenamed("_importance", "importance")
+    scored = docs.mapInArrow(gives_back(_score(ratio, marks, text_column)), docs.withColumn("_importance", F.lit(0.0)).schema).withColumnRenamed("_importance", "importance")
     scored = scored.withColumn("draw", F.col("importance") + _gumbel(F.xxhash64(F.lit(seed), id_column, text_column)))
     judged = scored.select(id_column, "draw").join(names.where("_wanted"), id_column, "left_semi")
     cut = judged.agg(F.percentile_approx("draw", LOST, 100_000)).first()[0]

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm.groups import whole_groups
-from strata.llm.textblocks import SpanHash, text_blocks, utf8, word_bounds
+from strata.llm.textblocks import SpanHash, gives_back, text_blocks, utf8, word_bounds
 from strata.session import cut_lineage
 
 #: Bytes of an anchor. A longer one leaves fewer anchors to choose from, a shorter one is less distinctive.
@@ -241,7 +241,7 @@ def remove_repeats(docs: DataFrame, length: int = 400, keep_first: bool = True,
     length *= CODE if by_words else 1
     others = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != text_column])
     texts = docs.select(others.alias("row"), F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text")).withColumn("mark", F.xxhash64("id", "text"))
-    found = cut_lineage(texts.mapInArrow(_stretches(length, by_words), "id long, mark long, start int, windows int, times int, anchor long, stretch long"))
+    found = cut_lineage(texts.mapInArrow(gives_back(_stretches(length, by_words)), "id long, mark long, start int, windows int, times int, anchor long, stretch long"))
 
     kinds = found.groupBy("anchor", "stretch").agg(F.sum("times").alias("copies"), F.min(F.struct("id", "mark", "start", "windows")).alias("first"))
     kinds = cut_lineage(kinds.join(kinds.groupBy("anchor").agg(F.count("*").alias("kinds"), F.sum("copies").alias("all"),
@@ -251,10 +251,10 @@ def remove_repeats(docs: DataFrame, length: int = 400, keep_first: bool = True,
     wanted = kinds.where("kinds > 1").select(F.col("first.mark").alias("mark"), F.struct(
         "anchor", "stretch", "copies", "first.start", "first.windows", (F.col("size") > HOT_BYTES).alias("hot")).alias("w"))
     pieces = texts.join(wanted.groupBy("mark").agg(F.collect_list("w").alias("wanted")), "mark").mapInArrow(
-        _cut(length, by_words), "anchor long, stretch long, copies long, id long, start int, bytes binary, hashes array<long>")
+        gives_back(_cut(length, by_words)), "anchor long, stretch long, copies long, id long, start int, bytes binary, hashes array<long>")
     sorted_ = (pieces.where("bytes is not null").select("anchor", "stretch", "id", "start", "bytes")
                .repartition("anchor").sortWithinPartitions("anchor", "id", "start")
-               .mapInArrow(_compare(length), "anchor long, stretch long, earlier array<int>, other array<int>"))
+               .mapInArrow(gives_back(_compare(length)), "anchor long, stretch long, earlier array<int>, other array<int>"))
     results = sorted_.union(_count_windows(pieces.where("hashes is not null")))
 
     end = F.col("windows") * F.col("times")
@@ -270,7 +270,7 @@ def remove_repeats(docs: DataFrame, length: int = 400, keep_first: bool = True,
     out = texts.select("row").schema
     for name in ("n_bytes", "n_removed", "n_spans"):
         out = out.add(name, "long")
-    return texts.join(runs, "mark", "left").select("row", "text", "runs").mapInArrow(_remove(length, by_words), out.add("kept_sha256", "string").add("text", "string"))
+    return texts.join(runs, "mark", "left").select("row", "text", "runs").mapInArrow(gives_back(_remove(length, by_words)), out.add("kept_sha256", "string").add("text", "string"))
 
 
 def _has_few_words(words: int, length: int, text_column: str):
@@ -300,7 +300,7 @@ def without_passages(docs: DataFrame, words: int, length: int, id_column: str =
         left = remove_repeats(part, size, True, id_column, text_column, by_words)
         return left.select(*[(F.col("text") if c == text_column else F.col(f"row.`{c}`")).alias(c) for c in docs.columns])
 
-    flagged = docs.mapInArrow(_has_few_words(words, length, text_column), docs.withColumn("_few", F.lit(True)).schema)
+    flagged = docs.mapInArrow(gives_back(_has_few_words(words, length, text_column)), docs.withColumn("_few", F.lit(True)).schema)
     by_bytes = cut_lineage(cut(flagged.where("_few").drop("_few"), length, False))
     return cut(flagged.where("not _few").drop("_few").union(by_bytes), words, True)
 

@@ -8,6 +8,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from strata.llm.textblocks import gives_back
+
 #: Values in a part of a vector; the parts of all partitions are added up in parallel.
 PART = 16_384
 
@@ -33,7 +35,7 @@ def vector_parts(rows: DataFrame, size: int, vectors: Callable[[pa.RecordBatch],
         yield _rows(totals)
 
     schema = "part int, total binary"
-    return rows.mapInArrow(own, schema).repartition("part").mapInArrow(add, schema)
+    return rows.mapInArrow(gives_back(own), schema).repartition("part").mapInArrow(gives_back(add), schema)
 
 
 def _rows(parts: dict[int, np.ndarray]) -> pa.RecordBatch:
