@@ -33,9 +33,12 @@ def _ingest_all(spark: SparkSession, folder: str, raw: RawLayer, run_date: dt.da
     return {t: raw.ingest(t, getattr(f, feed), run_date, run_ts) for t, feed in RAW_FEEDS.items()}
 
 
-def raw_ingest_landing(spark: SparkSession, folder: str, run_date: dt.date = RUN_DATE) -> DataFrame:
-    """Load every feed into the raw layer by landing date and report rows and files per partition."""
-    raw = RawLayer(spark, f"{new_run_folder(spark, 'raw')}")
+def raw_ingest_landing(spark: SparkSession, folder: str, run_date: dt.date = RUN_DATE, target: str | None = None) -> DataFrame:
+    """Load every feed into the raw layer by landing date and report rows and files per partition.
+
+    Dates that the layer under ``target`` already has are skipped; without one, a new layer is started.
+    """
+    raw = RawLayer(spark, target or new_run_folder(spark, "raw"))
     _ingest_all(spark, folder, raw, run_date)
     return _union([raw.partition_counts(t) for t in RAW_FEEDS])
 
@@ -131,8 +134,8 @@ CUSTOMER_PAYLOAD = ["customer_name", "email", "phone", "country", "signup_date",
 ORDER_PAYLOAD = ["customer_id", "order_date", "order_status", "channel", "total_amount"]
 
 
-def _merge_by_year(spark: SparkSession, feed: DataFrame, key: str, payload: list[str], job: str) -> DataFrame:
-    table = VersionedTable(spark, new_run_folder(spark, job))
+def _merge_by_year(spark: SparkSession, feed: DataFrame, key: str, payload: list[str], job: str, target: str | None) -> DataFrame:
+    table = VersionedTable(spark, target or new_run_folder(spark, job))
     years = sorted(r[0] for r in feed.select(F.year("landing_date")).distinct().collect())
     current = None
     for year in years:
@@ -140,14 +143,20 @@ def _merge_by_year(spark: SparkSession, feed: DataFrame, key: str, payload: list
     return current
 
 
-def customer_latest_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    """Current customers: each id's latest landed row, its first and last landing date and versions."""
+def customer_latest_upsert(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Current customers: each id's latest landed row, its first and last landing date and versions.
+
+    Merges into the table under ``target``; without one, a new table is started.
+    """
     merged = _merge_by_year(spark, feeds(spark, folder).customer_feed, "customer_id", CUSTOMER_PAYLOAD,
-                            "customers_current")
+                            "customers_current", target)
     return merged.select("customer_id", *CUSTOMER_PAYLOAD, "first_landing_date", "last_landing_date", "versions")
 
 
-def order_state_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    """Current orders: each order's latest landed status and amount, last landing date and versions."""
-    merged = _merge_by_year(spark, feeds(spark, folder).order_feed, "order_id", ORDER_PAYLOAD, "orders_current")
+def order_state_upsert(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Current orders: each order's latest landed status and amount, last landing date and versions.
+
+    Merges into the table under ``target``; without one, a new table is started.
+    """
+    merged = _merge_by_year(spark, feeds(spark, folder).order_feed, "order_id", ORDER_PAYLOAD, "orders_current", target)
     return merged.select("order_id", *ORDER_PAYLOAD, "last_landing_date", "versions")

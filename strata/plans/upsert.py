@@ -34,7 +34,8 @@ def merge_latest(current: DataFrame | None, batch: DataFrame, key: str, payload:
     dates = incoming.groupBy(key).agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list("_dates"))))
                                       .alias("landing_dates"))
     latest = first_per_key(incoming.drop("_dates"), key, ["_landing"], latest=True)
-    return (latest.join(dates, key)
+    dates = dates.withColumnRenamed(key, "_key")
+    return (latest.join(dates, F.col(key).eqNullSafe(F.col("_key")))  # rows without a key form one version of their own
             .select(key, *payload, F.element_at("landing_dates", 1).alias("first_landing_date"),
                     F.col("_landing").alias("last_landing_date"), "landing_dates",
                     F.size("landing_dates").cast("bigint").alias("versions")))

@@ -92,3 +92,17 @@ def test_versioned_table_resumes_from_last_complete_version(spark):
     whole = merge_latest(None, feed, "order_id", payload)
     cols = ["order_id", *payload, "last_landing_date", "versions"]
     assert sorted(merged.select(*cols).collect()) == sorted(whole.select(*cols).collect())
+
+
+def test_a_second_run_on_the_same_tables_changes_nothing(spark, tiny):
+    from strata.jobs import ingest
+    for job in (ingest.raw_ingest_landing, ingest.customer_latest_upsert, ingest.order_state_upsert):
+        target = tempfile.mkdtemp(prefix="again-")
+        first = sorted(map(str, job(spark, tiny, target=target).collect()))
+        assert sorted(map(str, job(spark, tiny, target=target).collect())) == first
+
+
+def test_merges_keep_rows_without_a_key(spark):
+    rows = [(None, "a", dt.date(2024, 1, 1)), (None, "b", dt.date(2024, 1, 2)), (1, "c", dt.date(2024, 1, 1))]
+    batch = spark.createDataFrame(rows, "id long, v string, landing_date date")
+    assert {(r.id, r.v, r.versions) for r in merge_latest(None, batch, "id", ["v"]).collect()} == {(None, "b", 2), (1, "c", 1)}
