@@ -12,7 +12,8 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from strata.plans.staging import StagedTables, build_staging
+from strata.plans.staging import (StagedTables, build_staging, stage_customers, stage_order_items, stage_orders,
+                                   stage_products)
 from strata.sources.feeds import Feeds
 
 SQL_DIR = Path(__file__).resolve().parent
@@ -39,6 +40,16 @@ def publish(df: DataFrame, path: str, partition_by: list[str] | None = None,
         else df.sparkSession.read.parquet(path)
 
 
+def written_staging(spark: SparkSession, folder: str, root: str) -> dict[str, DataFrame]:
+    """Write the staged tables under ``root``, each built from its written parents, for jobs that read them several times."""
+    f = feeds(spark, folder)
+    customers = publish(stage_customers(f.customer_feed).table, f"{root}/customers")
+    products = publish(stage_products(f.product_feed).table, f"{root}/products")
+    orders = publish(stage_orders(f.order_feed, customers).table, f"{root}/orders")
+    items = publish(stage_order_items(f.order_line_feed, orders, products).table, f"{root}/order_items")
+    return {"customers": customers, "products": products, "orders": orders, "order_items": items}
+
+
 def expected_sql(name: str) -> str:
     """DuckDB SQL that states what job ``name`` returns, over views named like the feeds.
 

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from strata.jobs.common import feeds, publish, staged
+from strata.jobs.common import feeds, publish, staged, written_staging
 from strata.jobs.layers import STEP_SCHEMA
 from strata.operators.dedupe import keep_unique_keys
 from strata.operators import quality as Q
@@ -125,15 +125,18 @@ def layer_comparison(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def staged_quality_checks(spark: SparkSession, folder: str) -> DataFrame:
-    s = staged(spark, folder)
-    return C.staged_checks(s.customers.table, s.products.table, s.orders.table, s.order_items.table)
+    """Zero-expected checks of the staged tables, which are written first and then read by all checks."""
+    tables = written_staging(spark, folder, f"{new_run_folder(spark, 'quality')}/staging")
+    return C.staged_checks(tables["customers"], tables["products"], tables["orders"], tables["order_items"])
 
 
 def data_contract_enforcement(spark: SparkSession, folder: str, raise_on_failure: bool = False) -> DataFrame:
-    """Contract report written first; staging tables published only when every constraint holds."""
+    """Contract report written first; staging tables published only when every constraint holds.
+
+    Until then they are candidates, written once and read by all checks.
+    """
     root = new_run_folder(spark, "contract")
-    s = staged(spark, folder)
-    tables = s.tables()
+    tables = written_staging(spark, folder, f"{root}/candidates")
     report = publish(C.contract_checks(tables["customers"], tables["products"], tables["orders"],
                                        tables["order_items"]), f"{root}/contract_report")
     failures = report.where(~F.col("passed")).count()

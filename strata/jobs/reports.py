@@ -1,7 +1,7 @@
 """Analytical reports over the staged tables, one job per report.
 
 Each job stages the feeds of ``folder`` and returns the report as a lazy
-DataFrame; nothing is written.
+DataFrame. A job that needs a staged table more than once writes it first.
 """
 
 from __future__ import annotations
@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 
 from strata.functions.udfs import amount_band_vectorised
 from strata.functions.text import capitalize_words, email_domain, email_username, mask_email, standardize
-from strata.jobs.common import feeds, staged
+from strata.jobs.common import feeds, publish, staged
 from strata.operators.joins import lookup
 from strata.plans import analytics as A
 from strata.plans import marts
 from strata.plans import timeseries as TS
+from strata.session import new_run_folder
 
 
 def _s(spark, folder):
@@ -219,8 +220,9 @@ def revenue_streaks(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def running_customer_spend(spark: SparkSession, folder: str) -> DataFrame:
-    c, p, o, i = _s(spark, folder)
-    return TS.running_customer_spend(o)
+    """Running spend by order and by day; both read the staged orders, which are written first."""
+    orders = publish(staged(spark, folder).orders.table, f"{new_run_folder(spark, 'reports')}/orders")
+    return TS.running_customer_spend(orders)
 
 
 def order_gaps(spark: SparkSession, folder: str) -> DataFrame:

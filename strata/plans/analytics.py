@@ -373,37 +373,59 @@ def month_category_grid(orders: DataFrame, items: DataFrame, products: DataFrame
             .select("year_month", "category", money(F.coalesce(F.col("_rev"), F.lit(0))).alias("revenue")))
 
 
+def _orders_of(base: DataFrame) -> DataFrame:
+    """One row for each order of ``sales_base``: its quantity and revenue, in all and in each of its ``categories``.
+
+    The joins have already put the lines of an order in one partition, so they don't move again. Counts of orders are
+    then plain counts of rows.
+    """
+    order = ["order_id", "customer_id", "country", "channel", "order_date"]
+    kind = "decimal(38,8)"
+    return (base.groupBy(*order, "category")
+            .agg(F.sum("quantity").alias("_quantity"), F.sum("revenue").cast(kind).alias("_revenue"))
+            .groupBy(*order).agg(
+                F.sum("_quantity").alias("quantity"), F.sum("_revenue").cast(kind).alias("revenue"),
+                F.collect_list(F.struct("category", F.col("_quantity").alias("quantity"), F.col("_revenue").alias("revenue"))).alias("categories")))
+
+
 def executive_report(base: DataFrame) -> DataFrame:
-    """Totals and breakdowns by country, category, channel and day from one pass over the base."""
-    b = base.withColumn("day", F.date_format("order_date", "yyyy-MM-dd"))
-    sets = b.groupingSets([["country"], ["category"], ["channel"], ["day"], []],
-                          "country", "category", "channel", "day").agg(
-        F.grouping_id().alias("_gid"),
-        F.count_distinct("order_id").alias("orders"),
-        F.count_distinct("customer_id").alias("customers"),
-        F.sum("quantity").cast("bigint").alias("items"),
-        F.sum("revenue").alias("_rev"))
-    # grouping_id bits, high to low: country, category, channel, day.
-    report = (F.when(F.col("_gid") == 0b0111, "country").when(F.col("_gid") == 0b1011, "category")
-              .when(F.col("_gid") == 0b1101, "channel").when(F.col("_gid") == 0b1110, "day").otherwise("total"))
-    item = (F.when(F.col("_gid") == 0b0111, F.col("country")).when(F.col("_gid") == 0b1011, F.col("category"))
-            .when(F.col("_gid") == 0b1101, F.col("channel")).when(F.col("_gid") == 0b1110, F.col("day")))
-    return sets.select(report.alias("report"), item.alias("item"), "orders", "customers", "items",
+    """Totals and breakdowns by country, category, channel and day from one pass over the base.
+
+    Each order counts towards four breakdowns and one for each of its categories. They are summed
+    for each customer first, so distinct customers are a plain count as well.
+    """
+    def part(report, item, quantity, revenue):
+        return F.struct(F.lit(report).alias("report"), item.alias("item"), quantity.alias("quantity"), revenue.alias("revenue"))
+
+    whole = {"total": F.lit(None).cast("string"), "country": F.col("country"), "channel": F.col("channel"),
+             "day": F.date_format("order_date", "yyyy-MM-dd")}
+    parts = F.concat(
+        F.array(*[part(report, item, F.col("quantity"), F.col("revenue")) for report, item in whole.items()]),
+        F.transform("categories", lambda c: part("category", c["category"], c["quantity"], c["revenue"])))
+    per_customer = (_orders_of(base).select("customer_id", F.inline(parts)).groupBy("report", "item", "customer_id")
+                    .agg(F.count(F.lit(1)).alias("_orders"), F.sum("quantity").alias("_items"), F.sum("revenue").alias("_rev")))
+    sums = per_customer.groupBy("report", "item").agg(
+        F.sum("_orders").alias("orders"), F.count("customer_id").alias("customers"),
+        F.sum("_items").cast("bigint").alias("items"), F.sum("_rev").alias("_rev"))
+    return sums.select("report", "item", "orders", "customers", "items",
                        money("_rev").alias("revenue"), ratio_money("_rev", "orders").alias("avg_order"))
 
 
 def shared_base_summaries(base: DataFrame) -> DataFrame:
     """Country-month, category-month and customer summaries from one shared base in one pass."""
-    b = base.withColumn("year_month", F.date_format("order_date", "yyyy-MM"))
-    sets = b.groupingSets([["country", "year_month"], ["category", "year_month"], ["customer_id"]],
-                          "country", "category", "customer_id", "year_month").agg(
-        F.grouping_id().alias("_gid"), F.count_distinct("order_id").alias("order_count"),
-        F.sum("revenue").alias("_rev"))
-    # grouping_id bits, high to low: country, category, customer_id, year_month.
-    summary = (F.when(F.col("_gid") == 0b0110, "country_month").when(F.col("_gid") == 0b1010, "category_month")
-               .otherwise("customer"))
-    return sets.select(summary.alias("summary"), "country", "category", "customer_id", "year_month",
-                       "order_count", money("_rev").alias("revenue"))
+    month, text, number = F.date_format("order_date", "yyyy-MM"), F.lit(None).cast("string"), F.lit(None).cast("bigint")
+
+    def part(summary, country, category, customer, year_month, revenue):
+        return F.struct(F.lit(summary).alias("summary"), country.alias("country"), category.alias("category"),
+                        customer.alias("customer_id"), year_month.alias("year_month"), revenue.alias("revenue"))
+
+    parts = F.concat(
+        F.array(part("country_month", F.col("country"), text, number, month, F.col("revenue")),
+                part("customer", text, text, F.col("customer_id"), text, F.col("revenue"))),
+        F.transform("categories", lambda c: part("category_month", text, c["category"], number, month, c["revenue"])))
+    keys = ["summary", "country", "category", "customer_id", "year_month"]
+    return (_orders_of(base).select(F.inline(parts)).groupBy(*keys)
+            .agg(F.count(F.lit(1)).alias("order_count"), money(F.sum("revenue")).alias("revenue")))
 
 
 def segment_top_orders(customers: DataFrame, orders: DataFrame, k: int = 3) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -245,81 +246,95 @@ def conversion_report(lines: DataFrame) -> DataFrame:
     return one.select(rows.alias("r")).select("r.*")
 
 
+def _rows_less_distinct(column: str) -> Column:
+    return F.count(F.lit(1)) - F.count_distinct(column)
+
+
+def _outside(column: str, values) -> Column:
+    return F.count_if(~F.coalesce(F.col(column).isin(*values), F.lit(False)))
+
+
+def _discount_outside() -> Column:
+    return F.count_if((F.col("discount_percent") < 0) | (F.col("discount_percent") > 100))
+
+
 def staged_checks(customers: DataFrame, products: DataFrame, orders: DataFrame, items: DataFrame) -> DataFrame:
-    """The zero-expected checks on staged tables, one row per check."""
-    rows = F.count(F.lit(1))
+    """The zero-expected checks on staged tables, one row per check and one pass over each table.
+
+    The tables are read more than once, as parents of others too, so they should be written ones.
+    """
+    items = Q.with_parent(Q.with_parent(items, "order_id", orders, "_has_order"), "product_id", products, "_has_product")
+    orders = Q.with_parent(orders, "customer_id", customers, "_has_customer", "signup_date")
     parts = [
-        Q.count_check("duplicate_customer_id", customers, rows - F.count_distinct("customer_id")),
-        Q.count_check("duplicate_email", customers, rows - F.count_distinct("email")),
-        Q.count_check("invalid_email", customers, F.count_if(~full_match("email", EMAIL_PATTERN))),
-        Q.count_check("null_customer_name", customers, F.count_if(F.col("customer_name").isNull())),
-        Q.count_check("negative_price", products, F.count_if(F.col("price") < 0)),
-        Q.count_check("negative_cost", products, F.count_if(F.col("cost") < 0)),
-        Q.count_check("orphan_order_customer", Q.orphans(orders, "customer_id", customers), rows),
-        Q.count_check("orphan_item_order", Q.orphans(items, "order_id", orders), rows),
-        Q.count_check("orphan_item_product", Q.orphans(items, "product_id", products), rows),
-        Q.count_check("order_before_signup",
-                      orders.join(customers.select("customer_id", "signup_date"), "customer_id"),
-                      F.count_if(F.col("order_date") < F.col("signup_date"))),
-        Q.count_check("discount_out_of_range", items,
-                      F.count_if((F.col("discount_percent") < 0) | (F.col("discount_percent") > 100))),
-        Q.count_check("status_domain", orders, F.count_if(~F.coalesce(F.col("order_status").isin(*ORDER_STATUSES),
-                                                                      F.lit(False)))),
-        Q.count_check("category_domain", products, F.count_if(~F.coalesce(F.col("category").isin(*CATEGORIES),
-                                                                          F.lit(False)))),
+        Q.count_checks(customers, {
+            "duplicate_customer_id": _rows_less_distinct("customer_id"),
+            "duplicate_email": _rows_less_distinct("email"),
+            "invalid_email": F.count_if(~full_match("email", EMAIL_PATTERN)),
+            "null_customer_name": F.count_if(F.col("customer_name").isNull())}),
+        Q.count_checks(products, {
+            "negative_price": F.count_if(F.col("price") < 0),
+            "negative_cost": F.count_if(F.col("cost") < 0),
+            "category_domain": _outside("category", CATEGORIES)}),
+        Q.count_checks(orders, {
+            "orphan_order_customer": F.count_if(~F.col("_has_customer")),
+            "order_before_signup": F.count_if(F.col("order_date") < F.col("signup_date")),
+            "status_domain": _outside("order_status", ORDER_STATUSES)}),
+        Q.count_checks(items, {
+            "orphan_item_order": F.count_if(~F.col("_has_order")),
+            "orphan_item_product": F.count_if(~F.col("_has_product")),
+            "discount_out_of_range": _discount_outside()}),
     ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.withColumn("passed", F.col("failed_rows") == 0)
+    return reduce(DataFrame.unionByName, parts).withColumn("passed", F.col("failed_rows") == 0)
 
 
 def contract_checks(customers: DataFrame, products: DataFrame, orders: DataFrame, items: DataFrame) -> DataFrame:
-    """Declared keys, uniqueness, required fields, references, value checks and text lengths."""
-    rows = F.count(F.lit(1))
+    """Declared keys, uniqueness, required fields, references, value checks and text lengths, in one pass over each table.
 
-    def pk(df, key):
-        return rows - F.count_distinct(key) + F.count_if(F.col(key).isNull())
+    As with ``staged_checks``, the tables should be written ones.
+    """
+    def pk(key):
+        return _rows_less_distinct(key) + F.count_if(F.col(key).isNull())
 
     def longer(c, n):
         return F.count_if(F.char_length(c) > n)
 
     def nulls(*cols):
-        cond = F.lit(False)
-        for c in cols:
-            cond = cond | F.col(c).isNull()
-        return F.count_if(cond)
+        return F.count_if(reduce(lambda a, b: a | b, [F.col(c).isNull() for c in cols]))
 
-    parts = [
-        Q.count_check("pk", customers, pk(customers, "customer_id"), "customers"),
-        Q.count_check("unique_email", customers, rows - F.count_distinct("email"), "customers"),
-        Q.count_check("not_null", customers, nulls("customer_name", "email", "signup_date"), "customers"),
-        Q.count_check("len_customer_name", customers, longer("customer_name", 200), "customers"),
-        Q.count_check("len_email", customers, longer("email", 200), "customers"),
-        Q.count_check("len_country", customers, longer("country", 100), "customers"),
-        Q.count_check("len_segment", customers, longer("customer_segment", 20), "customers"),
-        Q.count_check("pk", products, pk(products, "product_id"), "products"),
-        Q.count_check("not_null", products, nulls("product_name", "category", "price", "cost"), "products"),
-        Q.count_check("price_nonneg", products, F.count_if(F.col("price") < 0), "products"),
-        Q.count_check("cost_nonneg", products, F.count_if(F.col("cost") < 0), "products"),
-        Q.count_check("len_product_name", products, longer("product_name", 200), "products"),
-        Q.count_check("len_category", products, longer("category", 50), "products"),
-        Q.count_check("pk", orders, pk(orders, "order_id"), "orders"),
-        Q.count_check("not_null", orders, nulls("customer_id", "order_date", "order_status", "total_amount"), "orders"),
-        Q.count_check("fk_customer", Q.orphans(orders, "customer_id", customers), rows, "orders"),
-        Q.count_check("amount_nonneg", orders, F.count_if(F.col("total_amount") < 0), "orders"),
-        Q.count_check("pk", items, pk(items, "order_item_id"), "order_items"),
-        Q.count_check("not_null", items, nulls("order_id", "product_id", "quantity", "unit_price"), "order_items"),
-        Q.count_check("fk_order", Q.orphans(items, "order_id", orders), rows, "order_items"),
-        Q.count_check("fk_product", Q.orphans(items, "product_id", products), rows, "order_items"),
-        Q.count_check("quantity_pos", items, F.count_if(F.col("quantity") <= 0), "order_items"),
-        Q.count_check("price_nonneg", items, F.count_if(F.col("unit_price") < 0), "order_items"),
-        Q.count_check("discount_range", items,
-                      F.count_if((F.col("discount_percent") < 0) | (F.col("discount_percent") > 100)), "order_items"),
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+    with_customer = Q.with_parent(orders, "customer_id", customers, "_has_customer")
+    with_both = Q.with_parent(Q.with_parent(items, "order_id", orders, "_has_order"), "product_id", products, "_has_product")
+    checks = {
+        "customers": (customers, {
+            "pk": pk("customer_id"),
+            "unique_email": _rows_less_distinct("email"),
+            "not_null": nulls("customer_name", "email", "signup_date"),
+            "len_customer_name": longer("customer_name", 200),
+            "len_email": longer("email", 200),
+            "len_country": longer("country", 100),
+            "len_segment": longer("customer_segment", 20)}),
+        "products": (products, {
+            "pk": pk("product_id"),
+            "not_null": nulls("product_name", "category", "price", "cost"),
+            "price_nonneg": F.count_if(F.col("price") < 0),
+            "cost_nonneg": F.count_if(F.col("cost") < 0),
+            "len_product_name": longer("product_name", 200),
+            "len_category": longer("category", 50)}),
+        "orders": (with_customer, {
+            "pk": pk("order_id"),
+            "not_null": nulls("customer_id", "order_date", "order_status", "total_amount"),
+            "fk_customer": F.count_if(~F.col("_has_customer")),
+            "amount_nonneg": F.count_if(F.col("total_amount") < 0)}),
+        "order_items": (with_both, {
+            "pk": pk("order_item_id"),
+            "not_null": nulls("order_id", "product_id", "quantity", "unit_price"),
+            "fk_order": F.count_if(~F.col("_has_order")),
+            "fk_product": F.count_if(~F.col("_has_product")),
+            "quantity_pos": F.count_if(F.col("quantity") <= 0),
+            "price_nonneg": F.count_if(F.col("unit_price") < 0),
+            "discount_range": _discount_outside()}),
+    }
+    out = reduce(DataFrame.unionByName, [Q.count_checks(df, rules).select(F.lit(table).alias("table_name"), "*")
+                                         for table, (df, rules) in checks.items()])
     return (out.withColumnRenamed("check_name", "constraint_name").withColumnRenamed("failed_rows", "violations")
             .withColumn("passed", F.col("violations") == 0))
 
