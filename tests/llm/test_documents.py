@@ -187,6 +187,31 @@ def test_language_model_counts_and_probabilities(docs, odd):
     assert language_model.score_texts(odd, held).count() == odd.count()
 
 
+def test_language_model_learns_which_words_follow(spark):
+    """Made-up texts in which a word decides the next one but for a tenth of the time: counts of single words can't tell."""
+    draw, words = random.Random(3), [f"w{k}" for k in range(60)]
+
+    def text():
+        at, out = draw.randrange(60), []
+        for _ in range(80):
+            out.append(words[at])
+            at = (at * 7 + 3) % 60 if draw.random() < 0.9 else draw.randrange(60)
+        return " ".join(out)
+
+    rows = spark.createDataFrame([(k, text()) for k in range(300)], "doc_id long, text string")
+    scores = language_model.score_texts(rows, F.col("doc_id") % 5 == 0).where("held_out").selectExpr("sum(score) / sum(n_tokens)", "sum(base_score) / sum(n_tokens)").first()
+    assert scores[0] > scores[1] + 0.8
+
+
+def test_language_model_probabilities_sum_to_one():
+    draw = np.random.default_rng(5)
+    counts = draw.poisson(0.3, (language_model.KINDS * 50, 9)).astype(float)
+    factor = language_model.Factor(counts)
+    features = draw.integers(0, 50, (200, language_model.KINDS)) + 50 * np.arange(language_model.KINDS)
+    odds = language_model.log_odds(*factor.weighted(draw.random(language_model.KINDS * language_model.GROUPS)), features)
+    assert np.allclose(np.exp(odds).sum(1), 1, atol=1e-5)
+
+
 def test_fingerprints_follow_edits(docs, odd):
     text = {r.doc_id: r.text or "" for r in docs.collect()}
     order = sorted(text, reverse=True)
