@@ -1,7 +1,9 @@
 """Reject documents whose statistics are outliers for their language and source.
 
 Each group gets a robust centre and covariance from the part of its documents that lie
-closest together (the minimum covariance determinant, by concentration steps). A document is
+closest together (the minimum covariance determinant). The search starts from several sets of documents, so that
+a cluster of bad ones can't mislead it: all, those near the medians, and a few small draws. Concentration steps
+improve each, and the smallest determinant wins. A document is
 rejected if its Mahalanobis distance from the centre is too large for a normal one. All
 documents count, and what leaves the executors is a few numbers for each group.
 """
@@ -24,6 +26,10 @@ STATISTICS = ("x0", "x1", "x2", "x3")
 #: Share of a group that makes up its core, and what its covariance is multiplied by to fit all of a normal group.
 CORE, CONSISTENT = 0.75, 1.486
 STEPS = 3
+#: Starts that are small draws, and the documents that each is expected to have.
+DRAWS, DRAWN = 4, 10
+#: Models of groups are sent to all tasks up to this number of groups (some 50 MB); beyond it, they are joined by shuffle.
+MOST_SENT = 100_000
 #: Squared distance that one in 100,000 of a normal group exceeds, with four statistics.
 CUTOFF = 28.5
 #: Least standard deviation of each statistic: where a group agrees more closely than this, small deviations are still normal.
@@ -94,15 +100,33 @@ def _statistics(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _solve(tables: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Centre and inverse covariance of each group from its sums."""
+    """Centre, inverse covariance and log determinant for each group and start, from sums."""
     d = len(STATISTICS)
     for table in tables:
         out = []
         for row in table.itertuples(index=False):
             centre = np.array(row.sums) / row.n
             spread = CONSISTENT * (np.array(row.products).reshape(d, d) / row.n - np.outer(centre, centre))
-            out.append((row.grp, centre.tolist(), np.linalg.inv(spread + np.diag(np.square(LEAST))).ravel().tolist()))
-        yield pd.DataFrame(out, columns=["grp", "centre", "inverse"])
+            spread += np.diag(np.square(LEAST))
+            out.append((row.grp, row.start, centre.tolist(), np.linalg.inv(spread).ravel().tolist(), np.linalg.slogdet(spread)[1]))
+        yield pd.DataFrame(out, columns=["grp", "start", "centre", "inverse", "volume"])
+
+
+def _by_group(rows: DataFrame, models: DataFrame, how: str = "inner") -> DataFrame:
+    """Join ``rows`` with small rows for each group, without moving a large group to one task where they are few."""
+    return rows.join(F.broadcast(models) if models.count() <= MOST_SENT else models, "grp", how)
+
+
+def _starts(judged: DataFrame) -> DataFrame:
+    """The documents of each start, numbered in ``start``; a document may belong to several."""
+    quarters = cut_lineage(judged.groupBy("grp").agg(F.count("*").alias("many"), F.array(
+        *[F.percentile_approx(x, [0.25, 0.5, 0.75], 1000) for x in STATISTICS]).alias("quarters")))
+    middle = F.lit(True)
+    for k, x in enumerate(STATISTICS):
+        low, median, high = [F.col("quarters")[k][i] for i in range(3)]
+        middle = middle & (F.abs(F.col(x) - median) <= high - low + LEAST[k])
+    drawn = [F.when(F.pmod(F.xxhash64(F.lit(k), "id", *STATISTICS), "many") < DRAWN, k) for k in range(2, 2 + DRAWS)]
+    return _by_group(judged, quarters).withColumn("start", F.explode(F.array_compact(F.array(F.lit(0), F.when(middle, 1), *drawn)))).drop("many", "quarters")
 
 
 def _distance() -> Column:
@@ -128,17 +152,19 @@ def text_outliers(docs: DataFrame, groups: Column, id_column: str = "doc_id", te
         "x2": F.sqrt(F.col("n_dup_lines") / lines), "x3": F.sqrt(F.col("n_repeat_words") / words)})
         .withColumn("base_failed", (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))))
 
-    judged = core = found.where("not base_failed")
+    judged = found.where("not base_failed")
+    core = _starts(judged)
     for step in range(STEPS + 1):
-        sums = core.groupBy("grp").agg(
+        sums = core.groupBy("grp", "start").agg(
             F.count("*").alias("n"), F.array(*[F.sum(x) for x in STATISTICS]).alias("sums"),
             F.array(*[F.sum(F.col(x) * F.col(y)) for x in STATISTICS for y in STATISTICS]).alias("products"))
-        models = cut_lineage(sums.mapInPandas(_solve, "grp long, centre array<double>, inverse array<double>"))
+        models = cut_lineage(sums.mapInPandas(_solve, "grp long, start int, centre array<double>, inverse array<double>, volume double"))
         if step < STEPS:
-            near = judged.join(models, "grp").withColumn("distance", _distance())
-            edges = near.groupBy("grp").agg(F.percentile_approx("distance", CORE, 1000).alias("edge"))
-            core = near.join(edges, "grp").where("distance <= edge")
-    return found.join(models, "grp", "left").withColumn("distance", _distance()).select(
+            near = _by_group(judged, models.drop("volume")).withColumn("distance", _distance())
+            edges = cut_lineage(near.groupBy("grp", "start").agg(F.percentile_approx("distance", CORE, 1000).alias("edge")))
+            core = _by_group(judged, models.join(edges, ["grp", "start"]).drop("volume")).where(_distance() <= F.col("edge"))
+    best = cut_lineage(models.groupBy("grp").agg(F.min(F.struct("volume", "start", "centre", "inverse")).alias("best")).select("grp", "best.centre", "best.inverse"))
+    return _by_group(found, best, "left").withColumn("distance", _distance()).select(
         F.col("id").alias(id_column), "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "distance", "base_failed",
         (~F.col("base_failed") & F.coalesce(F.col("distance") <= CUTOFF, F.lit(True))).alias("kept"))
 

@@ -286,6 +286,15 @@ def test_statistics_and_outliers(spark):
     assert (r.n_words, r.word_chars, r.n_symbols, r.n_dup_lines, r.n_repeat_words, r.kept) == (10, 10, 0, 2, 9, False)
 
 
+def test_a_cluster_of_outliers_does_not_hide_itself(spark):
+    """A fifth of these made-up texts deviate in the same way."""
+    draw = random.Random(6)
+    make = lambda low, high, tail: " ".join("".join(draw.choice("abcdef") for _ in range(draw.randint(low, high))) + tail for _ in range(120))
+    rows = [(k, make(2, 8, ""), "en") for k in range(80)] + [(k, make(12, 18, "#"), "en") for k in range(100, 120)]
+    got = text_outliers.text_outliers(spark.createDataFrame(rows, "doc_id int, text string, lang string"), F.col("lang")).where("kept").collect()
+    assert {r.doc_id for r in got} == set(range(80))
+
+
 def test_classifier_keeps_what_looks_like_the_target(spark):
     draw = random.Random(2)
     good = [" ".join(draw.choice(["sun", "moon", "star", "sky", "sea"]) for _ in range(100)) for _ in range(80)]
