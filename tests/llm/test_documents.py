@@ -208,8 +208,9 @@ def test_language_model_probabilities_sum_to_one():
     counts = draw.poisson(0.3, (language_model.KINDS * 50, 9)).astype(float)
     factor = language_model.Factor(counts)
     features = draw.integers(0, 50, (200, language_model.KINDS)) + 50 * np.arange(language_model.KINDS)
-    odds = language_model.log_odds(*factor.weighted(draw.random(language_model.KINDS * language_model.GROUPS)), features)
-    assert np.allclose(np.exp(odds).sum(1), 1, atol=1e-5)
+    adds = factor.weighted(draw.random(language_model.KINDS * language_model.GROUPS)).astype(np.float32)
+    total = sum(10 ** language_model.log10_found(adds, features, np.full(200, k)) for k in range(9))
+    assert np.allclose(total, 1, atol=1e-5)
 
 
 def test_fingerprints_follow_edits(docs, odd):
