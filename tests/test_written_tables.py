@@ -3,6 +3,7 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from strata.jobs import ingest, quality
 from strata.operators.hierarchy import walk_tree
@@ -87,3 +88,10 @@ def test_sample_does_not_depend_on_the_layout(spark, tiny):
         assert ids() == first
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
+
+
+def test_compaction_moves_whole_partitions(spark, tmp_path):
+    written = files.compact(spark.range(0, 1000, 1, 10), f"{tmp_path}/t", 4)
+    parts = written.groupBy(F.floor(F.col("id") / 100)).agg(F.count("*").alias("n"), F.count_distinct(F.col("_metadata.file_path")).alias("files")).collect()
+    assert files.file_count(written) == 4
+    assert len(parts) == 10 and all((p.n, p.files) == (100, 1) for p in parts)
