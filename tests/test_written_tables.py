@@ -95,3 +95,10 @@ def test_compaction_moves_whole_partitions(spark, tmp_path):
     parts = written.groupBy(F.floor(F.col("id") / 100)).agg(F.count("*").alias("n"), F.count_distinct(F.col("_metadata.file_path")).alias("files")).collect()
     assert files.file_count(written) == 4
     assert len(parts) == 10 and all((p.n, p.files) == (100, 1) for p in parts)
+
+
+def test_copies_are_compared_with_repeats_and_nulls(spark):
+    rows = lambda values: spark.createDataFrame([(v,) for v in values], "value string")
+    copies = [[None, "a", "b", "a"], ["a", "b", None], ["a", "a", "b", "b"], ["a", "a", "b", None, None], []]
+    assert files.same_rows(rows(["a", "a", "b", None]), [rows(c) for c in copies]) == [True, False, False, False, False]
+    assert files.same_rows(rows([]), [rows([]), rows(["a"])]) == [True, False]
