@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from strata.jobs import quality
 from strata.plans import checks
 
 DAY = dt.date(2024, 5, 1)
@@ -45,3 +46,9 @@ def test_contract_checks_count_bad_rows(spark):
 def test_checks_of_empty_tables_find_nothing(spark):
     empty = [df.limit(0) for df in _tables(spark)]
     assert all(r.passed for r in checks.staged_checks(*empty).collect() + checks.contract_checks(*empty).collect())
+
+
+def test_buyers_have_one_sketch_a_month(spark, tiny, capsys):
+    quality.approx_distinct_customers(spark, tiny).explain()
+    sketches = [line for line in capsys.readouterr().out.splitlines() if "approx_count_distinct" in line]
+    assert sketches and not any("customer_id" in line.split("functions=")[0] for line in sketches)
