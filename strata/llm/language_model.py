@@ -6,7 +6,7 @@ languages and word kinds apart; parts by a hash. The first two factors are log-l
 the word before (a bigram), the one before that (a skip), both together (a trigram) and what is known without words, each hashed into
 a table that grows with the corpus. A feature speaks for each class by how much oftener than usual the two meet,
 and the more weight it has, the better it predicts words that it hasn't seen yet. Weights are trained by
-gradient updates, each summed over partitions. Within a part, words follow their counts.
+gradient updates, each summed over partitions; together they take in all text once. Within a part, words follow their counts.
 
 Counts of words never gather in one place. Texts are dealt into blocks, each block asks for the
 counts of the words it holds, and is scored with those alone.
@@ -37,8 +37,8 @@ BYTES_PER_ROW, LEAST_BITS, MOST_BITS = 1000, 12, 15
 GROUPS = 8
 #: Occurrences that a feature is taken to have had as usual, on top of those counted.
 USUAL = 2.0
-#: Bytes of training text that the weights, 64 numbers, are fitted to, in so many updates. Where there is more, a seeded draw decides. All counts cover all text.
-FITTED, UPDATES = 3_000_000, 4
+#: Updates of the weights. Each training text takes part in one of them.
+UPDATES = 4
 #: Occurrences that each word of a part, and an unknown one, has on top of those counted.
 EXTRA = 0.4
 #: Bytes of text in a block, and at least in a task that counts features.
@@ -116,15 +116,24 @@ class Factor:
         slope, curve = np.zeros(size), np.zeros(size * size)
         for at in range(0, len(found), _CHUNK):
             rows, here = features[at: at + _CHUNK], found[at: at + _CHUNK]
-            each, groups, spoken = np.arange(len(here)), self.group[rows], self.speaks[rows]
-            n, usual = self.counts[rows, here[:, None]], USUAL * self.usual[here][:, None]
-            spoken[each, :, here] += np.log((np.maximum(n - 1, 0) + usual) / (n + usual))
-            odds = self.usual * np.exp(np.einsum("nkc,nk->nc", spoken, weights[groups].astype(np.float32)))
+            each, usual, spoken = np.arange(len(here)), USUAL * self.usual[here], []
+            groups, odds = self.group[rows], np.zeros((len(here), len(self.usual)), np.float32)
+            for k in range(KINDS):
+                spoken.append(np.take(self.speaks, rows[:, k], axis=0))
+                n = self.counts[rows[:, k], here]
+                spoken[k][each, here] += np.log((np.maximum(n - 1, 0) + usual) / (n + usual))
+                odds += spoken[k] * weights[groups[:, k], None].astype(np.float32)
+            np.exp(odds, out=odds)
+            odds *= self.usual
             odds /= odds.sum(1, keepdims=True)
-            mean = np.einsum("nkc,nc->nk", spoken, odds)
-            slope += np.bincount(groups.ravel(), (spoken[each, :, here] - mean).ravel(), size)
-            spread = np.matmul(spoken * odds[:, None, :], spoken.transpose(0, 2, 1)) - mean[:, :, None] * mean[:, None, :]
-            curve += np.bincount((groups[:, :, None] * size + groups[:, None, :]).ravel(), spread.ravel(), size * size)
+            mean = [np.einsum("nc,nc->n", s, odds) for s in spoken]
+            for k in range(KINDS):
+                slope += np.bincount(groups[:, k], spoken[k][each, here] - mean[k], size)
+                expected = spoken[k] * odds
+                for m in range(k, KINDS):
+                    spread = np.einsum("nc,nc->n", expected, spoken[m]) - mean[k] * mean[m]
+                    for one, other in {(k, m), (m, k)}:
+                        curve += np.bincount(groups[:, one] * size + groups[:, other], spread, size * size)
         return np.concatenate([slope, curve])
 
     def weighted(self, weights: np.ndarray) -> np.ndarray:
@@ -165,11 +174,10 @@ def train_factors(texts: DataFrame, size: int) -> tuple[int, list[np.ndarray]]:
     counts = vector_total(texts.select("text").coalesce(int(size // COUNTED) + 1), sum(cells), count).astype(np.float32)
     tables = [part.reshape(shape) for part, shape in zip(np.split(counts, cells[:1]), shapes)]
     sent = texts.sparkSession.sparkContext.broadcast(tables)
-    drawn = F.pmod(F.xxhash64(F.lit(3), "text"), F.lit(1 << 30)) < int(min(1.0, FITTED / max(1, size)) * (1 << 30))
-    sample = texts.where(drawn).select("text").repartition(8).cache()
+    turn = F.pmod(F.xxhash64(F.lit(3), "text"), F.lit(UPDATES))
     length = KINDS * GROUPS * (KINDS * GROUPS + 1)
     weights = np.full((2, KINDS * GROUPS), 1 / KINDS)
-    for _ in range(UPDATES):
+    for update in range(UPDATES):
         now, held = weights.copy(), []
 
         def gradients(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
@@ -178,11 +186,10 @@ def train_factors(texts: DataFrame, size: int) -> tuple[int, list[np.ndarray]]:
             for tokens in _tokens(batch.column("text")):
                 yield np.concatenate([factor.gradient(w, *given) for factor, w, given in zip(held, now, _factors(tokens, bits))])
 
-        for k, total in enumerate(vector_total(sample, 2 * length, gradients).reshape(2, length)):
+        for k, total in enumerate(vector_total(texts.where(turn == update).select("text"), 2 * length, gradients).reshape(2, length)):
             slope, curve = total[: KINDS * GROUPS], total[KINDS * GROUPS:].reshape(KINDS * GROUPS, -1)
             # The curvature gives each weight a step of its own size; the constant keeps rare groups where they are.
             weights[k] = np.clip(weights[k] + np.linalg.solve(curve + 5 * np.eye(len(slope)), slope), 0, 1)
-    sample.unpersist()
     sent.destroy()
     return bits, [Factor(table).weighted(w) for table, w in zip(tables, weights)]
 

@@ -203,6 +203,16 @@ def test_language_model_learns_which_words_follow(spark):
     assert scores[0] > scores[1] + 0.8
 
 
+def test_language_model_weights_learn_from_every_text(spark, monkeypatch):
+    texts = spark.createDataFrame([(f"one text of {k} words",) for k in range(200)], "text string")
+    total, seen = language_model.vector_total, []
+    monkeypatch.setattr(language_model, "vector_total", lambda rows, *rest: seen.append([r.text for r in rows.collect()]) or total(rows, *rest))
+    language_model.train_factors(texts, 1_000_000_000)  # as part of a large corpus
+    counted, *updates = seen
+    assert len(updates) == language_model.UPDATES and all(updates)
+    assert sorted(t for update in updates for t in update) == sorted(counted)
+
+
 def test_language_model_probabilities_sum_to_one():
     draw = np.random.default_rng(5)
     counts = draw.poisson(0.3, (language_model.KINDS * 50, 9)).astype(float)
