@@ -118,6 +118,12 @@ def test_passages_of_over_fifty_words_are_cut_however_short(spark):
     assert got == {k: "".join(a + ([] if k in (1, 5) else b) + c) for k, (a, b, c) in texts.items()}
 
 
+def test_passages_of_words_are_found_word_by_word():
+    codes = np.array([5, 1 << 20, 3, 9, 5, 1 << 20, 3, 7], np.uint32)
+    earlier, later = repeated_passages.copies_in(codes, np.ones(len(codes), bool), 3)
+    assert (np.flatnonzero(earlier).tolist(), np.flatnonzero(later).tolist()) == ([4], [0])
+
+
 def test_packing_is_a_round_trip(odd, texts):
     from tokenizers import Tokenizer
     path = f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json"
