@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
+from pyspark.sql import functions as F
+
 from conftest import data_root
 from strata.jobs import files, layers
 from strata.jobs.common import staged
+from strata.plans import analytics
 
 
 def plan(df) -> str:
@@ -49,3 +54,15 @@ def test_hot_product_join_is_broadcast(spark):
 
 def test_daily_mart_replaces_its_table(spark):
     assert layers.daily_sales_mart(spark, f"{data_root()}/sf0.001").count() > 0
+
+
+def test_purchase_patterns_count_distinct_without_copies_of_each_line(spark):
+    orders = spark.createDataFrame([(1, 7, "completed"), (2, 7, "completed"), (3, 7, "cancelled"), (4, 8, "completed")],
+                                   "order_id long, customer_id long, order_status string").withColumn("order_date", F.lit("2025-01-01").cast("date"))
+    items = spark.createDataFrame([(1, 10), (1, 10), (1, 11), (2, 10), (2, 12), (3, 13), (4, 10)], "order_id long, product_id long").select(
+        "*", F.lit(2).alias("quantity"), F.lit("1.25").cast("decimal(10,2)").alias("unit_price"), F.lit(0).cast("decimal(5,2)").alias("discount_percent"))
+    products = spark.createDataFrame([(10, "Books"), (11, "Books"), (12, "Toys"), (13, "Food")], "product_id long, category string").select(
+        "*", F.lit("a").alias("product_name"), F.lit(1).cast("decimal(10,2)").alias("cost"))
+    df = analytics.purchase_patterns(orders, items, products, min_categories=2)
+    assert [tuple(r) for r in df.collect()] == [(7, 2, Decimal("12.50"), Decimal("6.25"), 3, 2, ["Books", "Toys"])]
+    assert "Expand" not in plan(df)
