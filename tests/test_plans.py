@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from conftest import data_root
 from strata.jobs import files, layers
 from strata.jobs.common import staged
-from strata.plans import analytics
+from strata.plans import analytics, checks
 
 
 def plan(df) -> str:
@@ -66,3 +66,14 @@ def test_purchase_patterns_count_distinct_without_copies_of_each_line(spark):
     df = analytics.purchase_patterns(orders, items, products, min_categories=2)
     assert [tuple(r) for r in df.collect()] == [(7, 2, Decimal("12.50"), Decimal("6.25"), 3, 2, ["Books", "Toys"])]
     assert "Expand" not in plan(df)
+
+
+def test_landings_of_orders_are_not_merged_into_few_large_tasks(spark):
+    orders = spark.createDataFrame(
+        [(1, "pending", "web", "2025-01-02", "a"), (1, "Completed ", "web", "2025-01-03", "b"), (2, "pending", "web", "2025-01-02", "a"),
+         (None, "pending", "web", "2025-01-02", "a")],
+        "order_id bigint, order_status string, channel string, landing_date string, source_file string").selectExpr(
+        "*", "date '2025-01-02' AS order_date")
+    df = checks.status_transitions(orders)
+    assert [r[:4] for r in df.collect()] == [("web", "2025-01", 2, 1)]
+    assert "REPARTITION_BY_NUM" in plan(df)
