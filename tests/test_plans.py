@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import re
 from decimal import Decimal
 
 from pyspark.sql import functions as F
 
 from conftest import data_root
-from strata.jobs import files, layers
+from strata.jobs import files, layers, reports
 from strata.jobs.common import staged
+from strata.operators.dedupe import first_per_key
 from strata.plans import analytics, checks
 
 
@@ -77,3 +79,21 @@ def test_landings_of_orders_are_not_merged_into_few_large_tasks(spark):
     df = checks.status_transitions(orders)
     assert [r[:4] for r in df.collect()] == [("web", "2025-01", 2, 1)]
     assert "REPARTITION_BY_NUM" in plan(df)
+
+
+def test_order_lines_are_combined_only_after_the_shuffle(spark, tiny):
+    tables = staged(spark, tiny)
+    assert "partial_min" in plan(tables.customers.table)
+    kept = first_per_key(spark.createDataFrame([(1, 3, "b"), (1, 2, "z"), (1, 2, "c"), (None, 5, "n"), (None, 4, None)],
+                                               "id int, landed int, name string"), "id", ["landed"], few_copies=True)
+    assert sorted(map(tuple, kept.collect()), key=str) == [(1, 2, "c"), (None, 4, None)]
+    for table, key in ((tables.orders.table, "order_id"), (tables.order_items.table, "order_item_id")):
+        assert re.search(rf"hashpartitioning\({key}#\d+L?, \d+\), REPARTITION_BY_COL", plan(table))
+
+
+def spread_by(df, column: str) -> bool:
+    return re.search(rf"hashpartitioning\({column}#\d+L?, \d+\), REPARTITION_BY_NUM", plan(df)) is not None
+
+
+def test_executive_report_spreads_its_orders_over_all_partitions(spark, tiny):
+    assert spread_by(reports.executive_report(spark, tiny), "order_id")
