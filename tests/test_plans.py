@@ -11,7 +11,7 @@ from conftest import data_root
 from strata.jobs import files, layers, reports
 from strata.jobs.common import staged
 from strata.operators.dedupe import first_per_key
-from strata.plans import analytics, checks
+from strata.plans import analytics, checks, marts
 
 
 def plan(df) -> str:
@@ -97,3 +97,10 @@ def spread_by(df, column: str) -> bool:
 
 def test_executive_report_spreads_its_orders_over_all_partitions(spark, tiny):
     assert spread_by(reports.executive_report(spark, tiny), "order_id")
+
+
+
+def test_marts_of_the_pipeline_spread_their_items_over_all_partitions(spark, tiny):
+    t = staged(spark, tiny).tables()
+    built = marts.build_marts(t["customers"], t["products"], t["orders"], t["order_items"])
+    assert all(spread_by(df, "order_id") for df in built.values())
