@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import re
 from decimal import Decimal
 
 from pyspark.sql import functions as F
 
 from conftest import data_root
-from strata.jobs import files, layers, reports
+from strata.jobs import files, layers
 from strata.jobs.common import staged
 from strata.operators.dedupe import first_per_key
 from strata.plans import analytics, checks, marts
@@ -95,12 +96,39 @@ def spread_by(df, column: str) -> bool:
     return re.search(rf"hashpartitioning\({column}#\d+L?, \d+\), REPARTITION_BY_NUM", plan(df)) is not None
 
 
-def test_executive_report_spreads_its_orders_over_all_partitions(spark, tiny):
-    assert spread_by(reports.executive_report(spark, tiny), "order_id")
+def one_order(spark) -> tuple:
+    """Staged customers, orders, items and products with one order of two items."""
+    day = dt.date(2025, 1, 2)
+    return (spark.createDataFrame([(7, "Ann", "UK", "Basic")],
+                                  "customer_id bigint, customer_name string, country string, customer_segment string"),
+            spark.createDataFrame([(1, 7, day, "completed", "web")],
+                                  "order_id bigint, customer_id bigint, order_date date, order_status string, channel string"),
+            spark.createDataFrame([(1, n, 2, Decimal(5), Decimal(0)) for n in (3, 4)],
+                                  "order_id bigint, product_id bigint, quantity int, unit_price decimal(10,2), discount_percent decimal(5,2)"),
+            spark.createDataFrame([(n, "Pen", "Books", Decimal(1)) for n in (3, 4)],
+                                  "product_id bigint, product_name string, category string, cost decimal(10,2)"))
 
 
+def test_executive_report_spreads_its_orders_over_all_partitions(spark):
+    report = analytics.executive_report(analytics.sales_base(*one_order(spark)))
+    assert spread_by(report, "order_id")
+    assert {(r.report, r.orders, r["items"], r.revenue) for r in report.collect()} == {
+        (name, 1, 4, Decimal(20)) for name in ("total", "country", "category", "channel", "day")}
 
-def test_marts_of_the_pipeline_spread_their_items_over_all_partitions(spark, tiny):
-    t = staged(spark, tiny).tables()
-    built = marts.build_marts(t["customers"], t["products"], t["orders"], t["order_items"])
+
+def test_summaries_and_rollup_spread_their_orders_over_all_partitions(spark):
+    base = analytics.sales_base(*one_order(spark))
+    summaries, rollup = analytics.shared_base_summaries(base), analytics.revenue_rollup(base)
+    assert spread_by(summaries, "order_id") and spread_by(rollup, "order_id")
+    assert {(r.summary, r.order_count, r.revenue) for r in summaries.collect()} == {
+        (name, 1, Decimal(20)) for name in ("country_month", "category_month", "customer")}
+    assert {(r.level, r.orders, r.revenue) for r in rollup.collect()} == {
+        (name, 1, Decimal(20)) for name in ("detail", "country_total", "grand_total")}
+
+
+def test_marts_of_the_pipeline_spread_their_items_over_all_partitions(spark):
+    customers, orders, items, products = one_order(spark)
+    built = marts.build_marts(customers, products, orders, items)
     assert all(spread_by(df, "order_id") for df in built.values())
+    assert [r.total_revenue for df in built.values() for r in df.collect()] == [Decimal(x) for x in (
+        "20.00", "20.00", "20.00", "10.00", "10.00", "20.00")]
